@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casefile.functions.columns import ratio_or_null, ratio_or_zero
+from casefile.operators.joins import null_safe_join
 
 # Group columns of logged predictions: a test group has a null fold.
 PREDICTION_GROUP = ("run_id", "model", "split", "fold")
@@ -35,15 +36,6 @@ DEFAULT_BUCKETS = 64
 MAX_BINS = 1000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal (a test group has a null fold)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def scored_rows(predictions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Rows with a score, and the predicted class (score > threshold)."""
     return (predictions.where(F.col("score").isNotNull())
@@ -101,7 +93,7 @@ def score_ladder(scored: DataFrame, group: Sequence[str],
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(
         F.percentile_approx("score", cuts, 1000).alias("edges"))
-    bucketed = _null_safe_join(counts, edges, group).withColumn(
+    bucketed = null_safe_join(counts, edges, group).withColumn(
         "bucket", F.size(F.filter("edges", lambda e: e < F.col("score")))).drop("edges")
 
     by_group = Window.partitionBy(*group)
@@ -120,7 +112,7 @@ def score_ladder(scored: DataFrame, group: Sequence[str],
         F.sum("b_neg").over(by_group).alias("N"),
     )
 
-    ladder = _null_safe_join(bucketed, summary, [*group, "bucket"])
+    ladder = null_safe_join(bucketed, summary, [*group, "bucket"])
     within = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc())
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ladder.select(
@@ -172,7 +164,7 @@ def roc_curve(ladder: DataFrame, group: Sequence[str], thin: bool = True) -> Dat
         F.coalesce(F.sum("k").over(Window.partitionBy(*group).orderBy(F.col("bucket").desc())
                                    .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("k_above"))
-    numbered = _null_safe_join(kept, offsets, [*group, "bucket"])
+    numbered = null_safe_join(kept, offsets, [*group, "bucket"])
     within = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc())
     points = numbered.select(
         *group,
@@ -200,7 +192,7 @@ def curve_area(points: DataFrame, group: Sequence[str]) -> DataFrame:
     group = list(group)
     nxt = points.select(*group, (F.col("point") - 1).alias("point"),
                         F.col("fpr").alias("fpr_next"), F.col("tpr").alias("tpr_next"))
-    pairs = _null_safe_join(points, nxt, [*group, "point"], "left")
+    pairs = null_safe_join(points, nxt, [*group, "point"], "left")
     return pairs.groupBy(*group).agg(
         F.when(F.count_if(F.col("fpr").isNull() | F.col("tpr").isNull()) == 0,
                F.coalesce(F.sum((F.col("fpr_next") - F.col("fpr"))
@@ -223,8 +215,8 @@ def binned_auc(scored: DataFrame, group: Sequence[str], max_bins: int = MAX_BINS
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"))
     distinct = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("n_distinct"))
-    stats = _null_safe_join(stats, distinct, group)
-    binned = _null_safe_join(counts, stats, group).withColumn(
+    stats = null_safe_join(stats, distinct, group)
+    binned = null_safe_join(counts, stats, group).withColumn(
         "bin", F.when(F.col("n_distinct") <= max_bins, F.col("score"))
         .otherwise(F.size(F.filter("edges", lambda e: e < F.col("score"))).cast("double")))
     bins = binned.groupBy(*group, "bin").agg(F.sum("pos").alias("pos"),
@@ -252,4 +244,4 @@ def evaluation_table(scored: DataFrame, group: Sequence[str],
     threshold = totals.select(*group, "n", "tp", "fp", "fn", "tn",
                               *threshold_metrics().values())
     ranking = ranking_metrics(score_ladder(scored, group, buckets), group)
-    return _null_safe_join(threshold, ranking, group, "left")
+    return null_safe_join(threshold, ranking, group, "left")
