@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefile.operators import features, sampling
+from casefile.plans import artifacts
 from casefile.plans.prosecution import build_application_table
-from casefile.session import scratch_path
 from casefile.sources.writers import write_table
 
 # Rows of the model comparison subsample.
@@ -32,9 +32,16 @@ def model_ready_split(spark: SparkSession, data_dir: str, output_path: str | Non
                       seed: int = sampling.DEFAULT_SEED,
                       test_share: float = sampling.DEFAULT_TEST_SHARE,
                       folds: int = sampling.DEFAULT_FOLDS) -> DataFrame:
-    """Write the model-ready table (every model job reads it) and return it."""
-    path = output_path or scratch_path(spark, "model_ready")
-    write_table(split_frame(spark, data_dir, seed, test_share, folds), path)
+    """Write the model-ready table (every model job reads it) and return it.
+
+    Without ``output_path`` the table is kept in the shared store, keyed by
+    the inputs and settings, and an existing complete copy is reused.
+    """
+    path = output_path or artifacts.entry_path(
+        spark, "model_ready", data_dir, ("office_actions", "rejections", "citations"),
+        {"seed": seed, "test_share": test_share, "folds": folds})
+    if output_path or not artifacts.exists(spark, f"{path}/_SUCCESS"):
+        write_table(split_frame(spark, data_dir, seed, test_share, folds), path)
     return spark.read.parquet(path)
 
 
