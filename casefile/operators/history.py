@@ -67,7 +67,11 @@ def citation_counts(citations: DataFrame) -> DataFrame:
 def attach_rejections(actions: DataFrame, rejections: DataFrame,
                       count_rows: bool = False) -> DataFrame:
     """Every letter row with its rejection rollup; zeros when it has none."""
-    rolled = rejection_rollup(rejections, count_rows)
+    return attach_rollup(actions, rejection_rollup(rejections, count_rows))
+
+
+def attach_rollup(actions: DataFrame, rolled: DataFrame) -> DataFrame:
+    """Every letter row with a precomputed per-letter rejection rollup."""
     joined = actions.join(rolled, "ifw_number", "left")
     filled = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ROLLUP_COLUMNS]
     return joined.select(*[F.col(c) for c in actions.columns], *filled)
@@ -142,6 +146,40 @@ def prosecution_span(actions: DataFrame) -> DataFrame:
                            whole_days(F.col("first_mail_date"), F.col("last_mail_date")))
 
 
+def letter_aggregates(codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> list[Column]:
+    """Per-application aggregates of enriched letters: the earliest letter
+    (as struct ``first``), the history aggregates and the document-code counts.
+    All are decomposable, so they run as partial aggregates and as streaming
+    state alike."""
+    return [F.min(_earliest_key(*CATEGORY_COLUMNS)).alias("first"),
+            *_history_aggregates(), *_document_counts(codes)]
+
+
+def application_columns(codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> list[str]:
+    """Columns of the application table, in order."""
+    return [*APPLICATION_COLUMNS, *[f"{code}_count" for code in sorted(codes)],
+            "prosecution_days"]
+
+
+def finish_application_table(rolled: DataFrame, counts: DataFrame,
+                             codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> DataFrame:
+    """From per-application aggregates (``letter_aggregates``) to the
+    application table: categories of the earliest letter, the citation count
+    (joined after the rollup, one row per application on both sides) and the
+    whole days of prosecution. ``counts`` is ``citation_counts`` output."""
+    with_citations = rolled.join(counts, "app_id", "left")
+    code_columns = [f"{code}_count" for code in sorted(codes)]
+    return with_citations.select(
+        "app_id",
+        *[F.col(f"first.{c}").alias(c) for c in CATEGORY_COLUMNS],
+        *[c for c in APPLICATION_COLUMNS if c not in ("app_id", *CATEGORY_COLUMNS,
+                                                      "citation_count")],
+        F.coalesce(F.col("citation_count"), F.lit(0)).cast("bigint").alias("citation_count"),
+        *code_columns,
+        whole_days(F.col("first_mail_date"), F.col("last_mail_date")).alias("prosecution_days"),
+    )
+
+
 def application_table(actions: DataFrame, rejections: DataFrame, citations: DataFrame,
                       codes: Sequence[str] = DEFAULT_DOCUMENT_CODES,
                       count_rows: bool = False) -> DataFrame:
@@ -150,30 +188,15 @@ def application_table(actions: DataFrame, rejections: DataFrame, citations: Data
     Letters (rows with non-null app_id, repeats included) are joined to the
     per-letter rejection rollup; then a single ``groupBy("app_id")`` computes
     the history aggregates, the document-code counts and the earliest letter's
-    categories together. Citation counts are joined after that rollup, so the
-    join sees one row per application on both sides.
+    categories together. Citation counts are joined after that rollup.
 
     ``count_rows`` selects the counting of 102/103 grounds: presence per
     letter (default) or number of rejection rows.
     """
     letters = attach_rejections(actions.where(F.col("app_id").isNotNull()),
                                 rejections, count_rows)
-    rolled = letters.groupBy("app_id").agg(
-        F.min(_earliest_key(*CATEGORY_COLUMNS)).alias("first"),
-        *_history_aggregates(),
-        *_document_counts(codes),
-    )
-    with_citations = rolled.join(citation_counts(citations), "app_id", "left")
-    code_columns = [f"{code}_count" for code in sorted(codes)]
-    return with_citations.select(
-        "app_id",
-        *[F.col(f"first.{c}").alias(c) for c in CATEGORY_COLUMNS],
-        *[c for c in APPLICATION_COLUMNS if c not in ("app_id", *CATEGORY_COLUMNS,
-                                                      "citation_count")],
-        F.coalesce(F.col("citation_count"), F.lit(0)).cast("bigint").alias("citation_count"),
-        *code_columns,
-        whole_days(F.col("first_mail_date"), F.col("last_mail_date")).alias("prosecution_days"),
-    )
+    rolled = letters.groupBy("app_id").agg(*letter_aggregates(codes))
+    return finish_application_table(rolled, citation_counts(citations), codes)
 
 
 def rejected_actions(actions: DataFrame, rejections: DataFrame) -> DataFrame:

@@ -85,11 +85,45 @@ def score_ladder(scored: DataFrame, group: Sequence[str],
     score; null at the lowest), is_top, bucket and within-bucket position
     ``pos_in_bucket`` (1 = highest score of the bucket).
     """
-    group = list(group)
-    counts = scored.groupBy(*group, "score").agg(
+    return ladder_from_counts(score_counts(scored, group), group, buckets)
+
+
+def score_counts(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows labelled 1 (``pos``) and 0 (``neg``) per group and distinct score."""
+    return scored.groupBy(*group, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"),
     )
+
+
+def totals_from_counts(counts: DataFrame, group: Sequence[str],
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Confusion totals per group from per-score counts."""
+    above = F.col("score") > F.lit(threshold)
+    return counts.groupBy(*group).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n"),
+        F.coalesce(F.sum(F.when(above, F.col("pos"))), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum(F.when(above, F.col("neg"))), F.lit(0)).alias("fp"),
+        F.coalesce(F.sum(F.when(~above, F.col("pos"))), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum(F.when(~above, F.col("neg"))), F.lit(0)).alias("tn"),
+    )
+
+
+def evaluation_from_counts(counts: DataFrame, group: Sequence[str],
+                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``evaluation_table`` computed from per-score counts."""
+    group = list(group)
+    totals = totals_from_counts(counts, group)
+    threshold = totals.select(*group, "n", "tp", "fp", "fn", "tn",
+                              *threshold_metrics().values())
+    ranking = ranking_metrics(ladder_from_counts(counts, group, buckets), group)
+    return null_safe_join(threshold, ranking, group, "left")
+
+
+def ladder_from_counts(counts: DataFrame, group: Sequence[str],
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``score_ladder`` from per-score counts (columns group, score, pos, neg)."""
+    group = list(group)
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(
         F.percentile_approx("score", cuts, 1000).alias("edges"))

@@ -128,3 +128,6 @@ UNION ALL SELECT run_id, model, 'ROC AUC', roc_auc FROM report WHERE split = 'te
 UNION ALL SELECT run_id, model, 'Precision', precision FROM report WHERE split = 'test'
 UNION ALL SELECT run_id, model, 'Recall', recall FROM report WHERE split = 'test'
 UNION ALL SELECT run_id, model, 'F1', f1 FROM report WHERE split = 'test'"""
+
+EVALUATION_STREAM_SQL = f"""SELECT run_id, model, split, fold, n, accuracy, precision, recall,
+  f1, roc_auc FROM ({_report()})"""
