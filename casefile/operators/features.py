@@ -32,12 +32,21 @@ def check_binary_labels(df: DataFrame, label: str = "label") -> DataFrame:
 
 def feature_label_frame(applications: DataFrame, label: str = LABEL,
                         numeric: tuple[str, ...] = NUMERIC_FEATURES) -> DataFrame:
-    """Eligible applications (no null numeric feature, non-null label) with
-    categories as text ('nan' for null), numeric features unchanged and the
-    label as int. A label other than 0/1 fails the job."""
+    """Eligible applications (no null numeric feature) with categories as
+    text ('nan' for null), numeric features unchanged and the label as int.
+    A null label or one other than 0/1 fails the job."""
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in numeric])
-    eligible = applications.where(complete & F.col(label).isNotNull())
+    eligible = applications.where(complete)
     frame = eligible.select(
         ID, *[category_text(F.col(c)).alias(c) for c in CATEGORY_COLUMNS],
         *numeric, F.col(label).alias("label"))
     return check_binary_labels(frame)
+
+
+def require_two_classes(frame: DataFrame, label: str = "label") -> DataFrame:
+    """Check (one small aggregation) that both label classes are present;
+    raises ValueError otherwise. Returns ``frame`` unchanged."""
+    present = frame.agg(F.count_distinct(F.col(label)).alias("k")).first()["k"]
+    if present < 2:
+        raise ValueError(f"labels must have two classes; found {present}")
+    return frame

@@ -46,7 +46,7 @@ def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FO
         # when regParam = 1 / n; the intercept is not penalised.
         return LogisticRegression(regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                                   standardization=False, fitIntercept=True, maxIter=2000,
-                                  tol=1e-9, **common)
+                                  tol=1e-9, maxBlockSizeInMB=1.0, **common)
     if name == FOREST:
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt",
                                       impurity="gini", bootstrap=True, maxDepth=forest_depth,

@@ -17,7 +17,13 @@ COMPARISON_ROWS = 200_000
 
 
 def feature_label_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible applications as id, text categories, 21 numeric features and label."""
+    """Eligible applications as id, text categories, 21 numeric features and
+    label; fails when labels are null, not binary or of one class."""
+    return features.require_two_classes(model_input(spark, data_dir))
+
+
+def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature/label frame as a lazy plan (label values checked per row)."""
     return features.feature_label_frame(build_application_table(spark, data_dir))
 
 
@@ -25,7 +31,7 @@ def split_frame(spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT
                 test_share: float = sampling.DEFAULT_TEST_SHARE,
                 folds: int = sampling.DEFAULT_FOLDS) -> DataFrame:
     """The model-ready table as a lazy plan: features, label, split and fold."""
-    return sampling.split_and_fold(feature_label_frame(spark, data_dir), seed, test_share, folds)
+    return sampling.split_and_fold(model_input(spark, data_dir), seed, test_share, folds)
 
 
 def model_ready_split(spark: SparkSession, data_dir: str, output_path: str | None = None,
@@ -71,7 +77,7 @@ def stratified_subsample(spark: SparkSession, data_dir: str, n: int | None = COM
 def approx_stratified_split(spark: SparkSession, data_dir: str,
                             seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Independent per-application 80/20 draw; proportions only approximate."""
-    frame = feature_label_frame(spark, data_dir).select("app_id", "label")
+    frame = model_input(spark, data_dir).select("app_id", "label")
     return sampling.approx_split(frame, seed)
 
 

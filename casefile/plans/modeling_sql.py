@@ -11,7 +11,7 @@ SELECT app_id, coalesce(art_unit, 'nan') AS art_unit, coalesce(uspc_class, 'nan'
   is_102, is_103, citation_count, CTFR_count, CTNF_count, prosecution_days,
   CAST(allowed_claims AS INT) AS label
 FROM ({APPLICATION_TABLE_SQL})
-WHERE prosecution_days IS NOT NULL AND allowed_claims IS NOT NULL
+WHERE prosecution_days IS NOT NULL
 """
 
 # Training quota per class: floor(n_c * t / n) plus largest-remainder places,

@@ -110,3 +110,19 @@ def test_model_ready_split_is_consistent(spark, sf001):
     sub = modeling.stratified_subsample(spark, sf001, n=500).collect()
     assert len(sub) == 500
     assert {r.app_id for r in sub} <= {r.app_id for r in rows if r.split == "train"}
+
+
+def test_feature_frame_rejects_bad_labels(spark):
+    from casefile.operators import features as feats
+    cols = ", ".join(f"{c} bigint" for c in feats.NUMERIC_FEATURES)
+    schema = f"app_id string, art_unit string, uspc_class string, uspc_subclass string, {cols}, allowed_claims int"
+    base = ["a1", None, "424", "001"] + [1] * len(feats.NUMERIC_FEATURES)
+    for label in (2, None):
+        df = spark.createDataFrame([tuple(base + [0]), tuple(["a2"] + base[1:] + [label])], schema)
+        with pytest.raises(Exception, match="labels must be 0 or 1"):
+            feats.feature_label_frame(df).collect()
+    one_class = spark.createDataFrame([tuple(base + [0])], schema)
+    with pytest.raises(ValueError, match="two classes"):
+        feats.require_two_classes(feats.feature_label_frame(one_class))
+    row = feats.feature_label_frame(spark.createDataFrame([tuple(base + [1])], schema)).first()
+    assert row.art_unit == "nan" and row.label == 1
