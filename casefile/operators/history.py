@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casefile.functions.columns import code_flag, is_bad_date, whole_days
@@ -161,12 +161,40 @@ def application_columns(codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> list[s
             "prosecution_days"]
 
 
+def running_letter_aggregates(monthly: DataFrame, order: str,
+                              codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> DataFrame:
+    """Running totals of ``letter_aggregates`` per application.
+
+    ``monthly`` holds ``letter_aggregates`` per (app_id, ``order``); each row
+    becomes the aggregate over all of that application's rows up to and
+    including its own ``order`` value. The window per application spans at
+    most one row per ``order`` value (for example per delivery month), so an
+    application with many letters stays a short partition.
+    """
+    upto = (Window.partitionBy("app_id").orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    maxed = (*LETTER_FLAGS, LABEL, *CITE_FLAGS, "alice_in", "bilski_in")
+    summed = ("app_id_count", "cite103_max", "rejection_count", "is_102", "is_103",
+              *[f"{code}_count" for code in sorted(codes)])
+    return monthly.select(
+        "app_id", order,
+        F.min("first").over(upto).alias("first"),
+        *[F.sum(c).over(upto).cast("bigint").alias(c) for c in summed if c != "app_id_count"],
+        F.sum("app_id_count").over(upto).cast("bigint").alias("app_id_count"),
+        *[F.max(c).over(upto).alias(c) for c in maxed],
+        F.min("first_mail_date").over(upto).alias("first_mail_date"),
+        F.max("last_mail_date").over(upto).alias("last_mail_date"),
+    )
+
+
 def finish_application_table(rolled: DataFrame, counts: DataFrame,
-                             codes: Sequence[str] = DEFAULT_DOCUMENT_CODES) -> DataFrame:
+                             codes: Sequence[str] = DEFAULT_DOCUMENT_CODES,
+                             keep: Sequence[str] = ()) -> DataFrame:
     """From per-application aggregates (``letter_aggregates``) to the
     application table: categories of the earliest letter, the citation count
     (joined after the rollup, one row per application on both sides) and the
-    whole days of prosecution. ``counts`` is ``citation_counts`` output."""
+    whole days of prosecution. ``counts`` is ``citation_counts`` output;
+    columns named in ``keep`` are carried along at the end."""
     with_citations = rolled.join(counts, "app_id", "left")
     code_columns = [f"{code}_count" for code in sorted(codes)]
     return with_citations.select(
@@ -177,6 +205,7 @@ def finish_application_table(rolled: DataFrame, counts: DataFrame,
         F.coalesce(F.col("citation_count"), F.lit(0)).cast("bigint").alias("citation_count"),
         *code_columns,
         whole_days(F.col("first_mail_date"), F.col("last_mail_date")).alias("prosecution_days"),
+        *keep,
     )
 
 

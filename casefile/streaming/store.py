@@ -22,6 +22,13 @@ def write_batch(rows: DataFrame, path: str, batch: int) -> None:
         .partitionBy(BATCH).parquet(path)
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write rows that carry their own ``batch`` column, replacing only the
+    batches present in ``rows``."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BATCH).parquet(path)
+
+
 def current_rows(spark: SparkSession, path: str, key: str | list[str],
                  columns: list[str]) -> DataFrame:
     """Latest row of each key across all batches."""

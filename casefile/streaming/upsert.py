@@ -10,6 +10,12 @@ batch rewrites identical rows.
 
 Rejections and citations are static; their per-letter rollup and
 per-application counts are computed once and reused by every batch.
+
+Pending batches are merged in chunks of consecutive months by one job each:
+letters are aggregated per (application, month), and a running aggregate
+over months per application gives, for every month of a chunk, exactly the
+row that merging that month alone would write. Markers are written after
+each chunk, so a stop loses at most the chunk in progress.
 """
 
 from __future__ import annotations
@@ -30,6 +36,18 @@ def delivery_month(ts: str = "ingest_ts"):
     return (F.year(ts) * 100 + F.month(ts)).cast("bigint")
 
 
+def merge_months(letters: DataFrame, first: int, last: int, rollup: DataFrame,
+                 counts: DataFrame, table_path: str) -> None:
+    """Merge the consecutive delivery months ``first``..``last`` in one job."""
+    delivered = letters.where(F.col("_month") <= last)
+    enriched = history.attach_rollup(delivered.where(F.col("app_id").isNotNull()), rollup)
+    monthly = enriched.groupBy("app_id", "_month").agg(*history.letter_aggregates())
+    running = history.running_letter_aggregates(monthly, "_month")
+    chunk = running.where(F.col("_month") >= first)
+    rows = history.finish_application_table(chunk, counts, keep=("_month",))
+    store.write_batches(rows.withColumnRenamed("_month", store.BATCH), table_path)
+
+
 def merge_batch(letters: DataFrame, month: int, rollup: DataFrame, counts: DataFrame,
                 table_path: str) -> None:
     """Recompute and store the applications that have a letter in ``month``."""
@@ -42,9 +60,10 @@ def merge_batch(letters: DataFrame, month: int, rollup: DataFrame, counts: DataF
 
 
 def run_upsert(spark: SparkSession, actions: DataFrame, rejections: DataFrame,
-               citations: DataFrame, base: str, stop_after: int | None = None) -> DataFrame:
-    """Merge every unmerged month in order (at most ``stop_after`` of them),
-    then return the stored table."""
+               citations: DataFrame, base: str, stop_after: int | None = None,
+               chunk_months: int = 24) -> DataFrame:
+    """Merge every unmerged month in order (at most ``stop_after`` of them,
+    ``chunk_months`` per job), then return the stored table."""
     table_path, commits = f"{base}/table", f"{base}/merged"
     letters = actions.withColumn("_month", delivery_month()).cache()
     rollup = history.rejection_rollup(rejections).cache()
@@ -53,16 +72,16 @@ def run_upsert(spark: SparkSession, actions: DataFrame, rejections: DataFrame,
         # One value per calendar month: bounded by the time span, not the rows.
         months = [r["_month"] for r in letters.select("_month").distinct()
                   .orderBy("_month").collect() if r["_month"] is not None]
-        merged = 0
-        for month in months:
-            marker = f"{commits}/{month}"
-            if artifacts.exists(spark, marker):
-                continue
-            if stop_after is not None and merged >= stop_after:
-                break
-            merge_batch(letters, month, rollup, counts, table_path)
-            store.mark(spark, marker)
-            merged += 1
+        pending = [m for m in months if not artifacts.exists(spark, f"{commits}/{m}")]
+        if stop_after is not None:
+            pending = pending[:stop_after]
+        # Merge in chunks of consecutive pending months, oldest first.
+        # A chunk may span months merged before; rewriting them is harmless.
+        for start in range(0, len(pending), chunk_months):
+            chunk = pending[start:start + chunk_months]
+            merge_months(letters, chunk[0], chunk[-1], rollup, counts, table_path)
+            for month in chunk:
+                store.mark(spark, f"{commits}/{month}")
     finally:
         letters.unpersist()
         rollup.unpersist()
@@ -72,11 +91,13 @@ def run_upsert(spark: SparkSession, actions: DataFrame, rejections: DataFrame,
 
 def application_table_upsert(spark: SparkSession, data_dir: str,
                              output_path: str | None = None,
-                             stop_after: int | None = None) -> DataFrame:
+                             stop_after: int | None = None,
+                             chunk_months: int = 24) -> DataFrame:
     """Merge all delivery months of ``data_dir`` into the stored table and
     return it; the default location is keyed by the inputs, so a later call
     resumes where an earlier one stopped."""
     base = output_path or artifacts.entry_path(spark, "upsert", data_dir, INPUTS, {})
     return run_upsert(spark, readers.load_actions(spark, data_dir),
                       readers.load_rejections(spark, data_dir),
-                      readers.load_citations(spark, data_dir), base, stop_after)
+                      readers.load_citations(spark, data_dir), base, stop_after,
+                      chunk_months)

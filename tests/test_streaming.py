@@ -60,11 +60,13 @@ def test_rollup_stream_restart_and_batching(spark, sf0001):
     assert_matches(out, sf0001, prosecution_sql.APPLICATION_TABLE_SQL)
 
 
-def test_upsert_resumes_and_replays(spark, sf0001):
+@pytest.mark.parametrize("chunk", [1, 5, 24])
+def test_upsert_resumes_and_replays(spark, sf0001, chunk):
     base = _fresh()
-    partial = upsert.application_table_upsert(spark, sf0001, base, stop_after=7)
+    partial = upsert.application_table_upsert(spark, sf0001, base, stop_after=7,
+                                              chunk_months=chunk)
     assert partial.count() > 0
-    out = upsert.application_table_upsert(spark, sf0001, base)
+    out = upsert.application_table_upsert(spark, sf0001, base, chunk_months=chunk)
     assert_matches(out, sf0001, prosecution_sql.APPLICATION_TABLE_SQL)
     letters = readers.load_actions(spark, sf0001).withColumn("_month", upsert.delivery_month())
     first = letters.agg(F.min("_month")).first()[0]
@@ -76,3 +78,19 @@ def test_upsert_resumes_and_replays(spark, sf0001):
                               readers.load_rejections(spark, sf0001),
                               readers.load_citations(spark, sf0001), base)
     assert_matches(again, sf0001, prosecution_sql.APPLICATION_TABLE_SQL)
+
+
+def test_chunked_merge_writes_the_single_month_rows(spark, sf0001):
+    from casefile.operators import history
+    letters = readers.load_actions(spark, sf0001).withColumn("_month", upsert.delivery_month())
+    rollup = history.rejection_rollup(readers.load_rejections(spark, sf0001))
+    counts = history.citation_counts(readers.load_citations(spark, sf0001))
+    months = sorted(r[0] for r in letters.select("_month").distinct().collect())
+    first, pick, last = months[10], months[14], months[20]
+    chunked, single = _fresh(), _fresh()
+    upsert.merge_months(letters, first, last, rollup, counts, chunked)
+    upsert.merge_batch(letters, pick, rollup, counts, single)
+    a = spark.read.parquet(chunked).where(F.col("batch") == pick).drop("batch")
+    b = spark.read.parquet(single).drop("batch")
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
