@@ -192,18 +192,8 @@ def roc_curve(ladder: DataFrame, group: Sequence[str], thin: bool = True) -> Dat
         keep = (F.col("is_top") | F.col("next_pos").isNull()
                 | (F.col("pos") != F.col("next_pos")) | (F.col("neg") != F.col("next_neg")))
     kept = ladder.where(keep)
-    per_bucket = kept.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("k"))
-    offsets = per_bucket.select(
-        *group, "bucket",
-        F.coalesce(F.sum("k").over(Window.partitionBy(*group).orderBy(F.col("bucket").desc())
-                                   .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("k_above"))
-    numbered = null_safe_join(kept, offsets, [*group, "bucket"])
-    within = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc())
-    points = numbered.select(
-        *group,
-        (F.col("k_above") + F.row_number().over(within)).cast("int").alias("point"),
-        F.col("score").alias("threshold"),
+    points = number_points(kept, group).select(
+        *group, "point", F.col("score").alias("threshold"),
         ratio_or_null(F.col("fp"), F.col("N")).alias("fpr"),
         ratio_or_null(F.col("tp"), F.col("P")).alias("tpr"),
         "P", "N",
@@ -216,6 +206,34 @@ def roc_curve(ladder: DataFrame, group: Sequence[str], thin: bool = True) -> Dat
     return origin.unionByName(points).drop("P", "N")
 
 
+def number_points(kept: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Adds ``point`` = 1, 2, ... in descending score order within each group
+    to a subset of ladder rows, from per-bucket counts (no window over a
+    whole group)."""
+    group = list(group)
+    per_bucket = kept.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("k"))
+    offsets = per_bucket.select(
+        *group, "bucket",
+        F.coalesce(F.sum("k").over(Window.partitionBy(*group).orderBy(F.col("bucket").desc())
+                                   .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("k_above"))
+    numbered = null_safe_join(kept, offsets, [*group, "bucket"])
+    within = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc())
+    return numbered.withColumn(
+        "point", (F.col("k_above") + F.row_number().over(within)).cast("int")).drop("k_above")
+
+
+def precision_recall_curve(ladder: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Precision-recall points per group, one per distinct score from high to
+    low: recall = tp / P (null without positives), precision = tp / (tp + fp).
+    Average precision is the sum of recall steps times precision."""
+    points = number_points(ladder, group)
+    return points.select(
+        *group, "point", F.col("score").alias("threshold"),
+        ratio_or_null(F.col("tp"), F.col("P")).alias("recall"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
+
+
 def curve_area(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Trapezoid area under ROC points ordered by ``point``; null when any
     coordinate is null.

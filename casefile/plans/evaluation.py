@@ -72,6 +72,12 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(metrics.score_ladder(_scored(spark, data_dir), GROUP), GROUP)
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points per group behind the average precision."""
+    ladder = metrics.score_ladder(_scored(spark, data_dir), GROUP)
+    return metrics.precision_recall_curve(ladder, GROUP)
+
+
 def curve_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trapezoid area under each group's ROC points."""
     return metrics.curve_area(roc_curve(spark, data_dir), GROUP)

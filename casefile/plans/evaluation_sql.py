@@ -131,3 +131,8 @@ UNION ALL SELECT run_id, model, 'F1', f1 FROM report WHERE split = 'test'"""
 
 EVALUATION_STREAM_SQL = f"""SELECT run_id, model, split, fold, n, accuracy, precision, recall,
   f1, roc_auc FROM ({_report()})"""
+
+PRECISION_RECALL_CURVE_SQL = f"""WITH {_scored()}, {_LADDER}
+SELECT {_GROUP}, CAST(rn AS INT) AS point, score AS threshold,
+  tp / nullif(CAST(P AS DOUBLE), 0) AS recall, tp / CAST(tp + fp AS DOUBLE) AS precision
+FROM ladder"""

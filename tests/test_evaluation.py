@@ -14,6 +14,8 @@ JOBS = [
     ("average_precision", evaluation.average_precision, sql.AVERAGE_PRECISION_SQL),
     ("roc_curve", evaluation.roc_curve, sql.ROC_CURVE_SQL),
     ("curve_area", evaluation.curve_area, sql.CURVE_AREA_SQL),
+    ("precision_recall_curve", evaluation.precision_recall_curve,
+     sql.PRECISION_RECALL_CURVE_SQL),
     ("evaluation_report", evaluation.evaluation_report, sql.EVALUATION_REPORT_SQL),
     ("fold_metrics", evaluation.fold_metrics, sql.FOLD_METRICS_SQL),
     ("leaderboard_from_predictions", evaluation.leaderboard_from_predictions,
@@ -103,3 +105,21 @@ def test_curve_area_equals_auc(spark, odd):
             for r in evaluation.curve_area(spark, odd).collect()}
     for r in evaluation.roc_auc(spark, odd).collect():
         assert area[(r.run_id, r.model, r.split, r.fold)] == pytest.approx(r.roc_auc, abs=1e-9)
+
+
+def test_average_precision_from_pr_points(spark, odd):
+    ap = {(r.run_id, r.model, r.split, r.fold): r.average_precision
+          for r in evaluation.average_precision(spark, odd).collect()}
+    pts = {}
+    for r in evaluation.precision_recall_curve(spark, odd).collect():
+        pts.setdefault((r.run_id, r.model, r.split, r.fold), []).append(r)
+    for key, rows in pts.items():
+        rows.sort(key=lambda r: r.point)
+        if rows[0].recall is None:
+            assert ap[key] is None
+            continue
+        total, prev = 0.0, 0.0
+        for r in rows:
+            total += (r.recall - prev) * r.precision
+            prev = r.recall
+        assert total == pytest.approx(ap[key], abs=1e-9)
