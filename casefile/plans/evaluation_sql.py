@@ -1,4 +1,4 @@
-"""Reference SQL for the prediction-evaluation jobs, written for DuckDB over
+"""SQL stating the expected results of the prediction-evaluation jobs, written for DuckDB over
 a view named ``predictions``. Tests compare each job with its SQL."""
 
 _GROUP = "run_id, model, split, fold"

@@ -1,4 +1,4 @@
-"""Reference SQL for the model-input jobs whose values are fixed by the quota
+"""SQL stating the expected results of the model-input jobs whose values are fixed by the quota
 rules, written for DuckDB over views named after the input tables."""
 
 from casefile.plans.prosecution_sql import APPLICATION_TABLE_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL for the prosecution-history jobs, written for DuckDB over
+"""SQL stating the expected results of the prosecution-history jobs, written for DuckDB over
 views named after the input tables. Tests compare each job with its SQL."""
 
 _LETTERS = """

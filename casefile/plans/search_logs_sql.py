@@ -1,4 +1,4 @@
-"""Reference SQL for the fold-score summaries, written for DuckDB over a view
+"""SQL stating the expected results of the fold-score summaries, written for DuckDB over a view
 named ``fold_scores``. Tests compare each job with its SQL."""
 
 _METRICS = ("roc_auc", "pr_auc", "accuracy", "recall", "f1")
