@@ -23,6 +23,9 @@ MODULAR, SCRIPT = "modular", "script"
 SEARCH_SEEDS = {MODULAR: 42, SCRIPT: 115}
 SEARCH_CANDIDATES = 30
 
+LEADERBOARD_SCHEMA = ("model string, cv_auc_mean double, cv_auc_std double, seconds double, "
+                      "minutes double, n_rows bigint")
+
 
 def _model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.model_ready_split(spark, data_dir)
@@ -138,15 +141,20 @@ def cross_validate(spark: SparkSession, data_dir: str, model: str = models.LOGRE
 
 def compare_models(spark: SparkSession, data_dir: str, n: int | None = modeling.COMPARISON_ROWS,
                    k: int = selection.DEFAULT_FOLDS, seed: int = models.SEED,
-                   names: tuple[str, ...] = models.MODEL_NAMES) -> DataFrame:
+                   names: tuple[str, ...] = models.MODEL_NAMES,
+                   report_path: str | None = None) -> DataFrame:
     """Leaderboard of the five classifiers on a stratified subsample of the
-    training rows, with five stratified folds of it."""
+    training rows, with five stratified folds of it; written as CSV with a
+    header and returned."""
     train, _ = train_test_rows(spark, data_dir)
     sample = sampling.stratified_subsample(train.drop("fold"), n, seed, folds=k).cache()
     try:
-        return selection.compare_models(spark, sample, names, k, seed).cache()
+        board = selection.compare_models(spark, sample, names, k, seed)
+        path = write_csv_report(board, report_path or scratch_path(spark, "leaderboard"))
     finally:
         sample.unpersist()
+    return spark.read.schema(LEADERBOARD_SCHEMA).option("header", True).csv(path) \
+        .orderBy(F.col("cv_auc_mean").desc_nulls_last(), "model")
 
 
 def sample_candidates(spark: SparkSession, data_dir: str, variant: str = MODULAR,
