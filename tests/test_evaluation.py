@@ -123,3 +123,35 @@ def test_average_precision_from_pr_points(spark, odd):
             total += (r.recall - prev) * r.precision
             prev = r.recall
         assert total == pytest.approx(ap[key], abs=1e-9)
+
+
+def test_auc_and_ap_against_brute_force(spark, odd):
+    import numpy as np
+    rows = spark.read.parquet(f"{odd}/predictions.parquet").where("score IS NOT NULL") \
+        .select("run_id", "model", "split", "fold", "label", "score").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.run_id, r.model, r.split, r.fold), []).append((r.label, r.score))
+    ranking = {(r.run_id, r.model, r.split, r.fold): (r.roc_auc, r.average_precision)
+               for r in metrics.ranking_metrics(metrics.score_ladder(
+                   metrics.scored_rows(spark.read.parquet(f"{odd}/predictions.parquet")),
+                   list(metrics.PREDICTION_GROUP)), list(metrics.PREDICTION_GROUP)).collect()}
+    assert set(ranking) == set(groups)
+    for key, pairs in groups.items():
+        labels = np.array([p[0] for p in pairs])
+        scores = np.array([p[1] for p in pairs])
+        pos, neg = scores[labels == 1], scores[labels == 0]
+        auc, ap = ranking[key]
+        if len(pos) and len(neg):
+            wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+            assert auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+        else:
+            assert auc is None
+        if len(pos):
+            total = 0.0
+            for s in np.unique(scores):
+                at = scores == s
+                tp = ((scores >= s) & (labels == 1)).sum()
+                predicted = (scores >= s).sum()
+                total += (labels[at] == 1).sum() / len(pos) * tp / predicted
+            assert ap == pytest.approx(total, abs=1e-12)
