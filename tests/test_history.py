@@ -44,6 +44,7 @@ def _raw_actions(spark, rows):
 def test_bad_mail_dates_fail_the_load_and_are_counted(spark):
     from casefile.operators import history
     from casefile.sources import readers
+    # Made-up letters; two carry deliberately malformed mail dates.
     rows = [{"app_id": "a1", "ifw_number": "I1", "mail_dt": "2020-01-01"},
             {"app_id": "a1", "ifw_number": "I2", "mail_dt": "2020-01-01 10:00:00"},
             {"app_id": "a2", "ifw_number": "I3", "mail_dt": "2020-02-30"},

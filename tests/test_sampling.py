@@ -116,6 +116,7 @@ def test_feature_frame_rejects_bad_labels(spark):
     from casefile.operators import features as feats
     cols = ", ".join(f"{c} bigint" for c in feats.NUMERIC_FEATURES)
     schema = f"app_id string, art_unit string, uspc_class string, uspc_subclass string, {cols}, allowed_claims int"
+    # A made-up application row; only its label varies.
     base = ["a1", None, "424", "001"] + [1] * len(feats.NUMERIC_FEATURES)
     for label in (2, None):
         df = spark.createDataFrame([tuple(base + [0]), tuple(["a2"] + base[1:] + [label])], schema)

@@ -22,6 +22,7 @@ def test_job_matches_sql(spark, request, folder, name, job, query):
 def test_failed_fit_makes_mean_null(spark):
     from casefile.operators import search_logs as ops
     from casefile.sources.schemas import FOLD_SCORES
+    # Made-up log lines: model A has one failed fit (null score), B a repeated line.
     rows = [(1, "compare", "A", None, None, f, "test", "roc_auc", s, 1.0, 0.5, 10, None)
             for f, s in enumerate([0.8, 0.9, None])]
     rows += [(1, "compare", "B", None, None, f, "test", "roc_auc", 0.7, 1.0, 0.5, 10, None)
