@@ -155,3 +155,20 @@ def test_auc_and_ap_against_brute_force(spark, odd):
                 predicted = (scores >= s).sum()
                 total += (labels[at] == 1).sum() / len(pos) * tp / predicted
             assert ap == pytest.approx(total, abs=1e-12)
+
+
+def test_binned_auc_is_exact_with_few_distinct_scores(spark, odd):
+    exact = {(r.run_id, r.model, r.split, r.fold): r.roc_auc
+             for r in evaluation.roc_auc(spark, odd).collect()}
+    distinct = {(r.run_id, r.model, r.split, r.fold): r.k for r in
+                spark.read.parquet(f"{odd}/predictions.parquet").where("score IS NOT NULL")
+                .groupBy("run_id", "model", "split", "fold")
+                .agg(F.countDistinct("score").alias("k")).collect()}
+    checked = 0
+    for r in evaluation.roc_auc_binned(spark, odd).collect():
+        key = (r.run_id, r.model, r.split, r.fold)
+        if distinct[key] <= 1000 and exact[key] is not None:
+            assert r.roc_auc_approx == pytest.approx(exact[key], abs=1e-12)
+            checked += 1
+        assert r.roc_auc_approx is None or 0.0 <= r.roc_auc_approx <= 1.0
+    assert checked > 0
