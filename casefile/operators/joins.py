@@ -16,3 +16,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                            *[c for c in right.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+# Largest table broadcast by ``broadcast_if_small``.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, bytes_per_row: int,
+                       limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its row count (one small job) times
+    ``bytes_per_row`` fits under ``limit``; otherwise unchanged, so the join
+    is planned as a shuffle join (with adaptive skew handling)."""
+    if df.count() * bytes_per_row <= limit:
+        return F.broadcast(df)
+    return df

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casefile.functions.columns import ratio_or_null, ratio_or_zero
-from casefile.operators.joins import null_safe_join
+from casefile.operators.joins import broadcast_if_small, null_safe_join
 
 # Group columns of logged predictions: a test group has a null fold.
 PREDICTION_GROUP = ("run_id", "model", "split", "fold")
@@ -127,6 +127,9 @@ def ladder_from_counts(counts: DataFrame, group: Sequence[str],
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(
         F.percentile_approx("score", cuts, 1000).alias("edges"))
+    # One row per group; a group may hold a third of all scores, so broadcast
+    # the edges whenever their size allows.
+    edges = broadcast_if_small(edges, 64 + 8 * buckets)
     bucketed = null_safe_join(counts, edges, group).withColumn(
         "bucket", F.size(F.filter("edges", lambda e: e < F.col("score")))).drop("edges")
 
@@ -267,7 +270,7 @@ def binned_auc(scored: DataFrame, group: Sequence[str], max_bins: int = MAX_BINS
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"))
     distinct = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("n_distinct"))
-    stats = null_safe_join(stats, distinct, group)
+    stats = broadcast_if_small(null_safe_join(stats, distinct, group), 64 + 8 * max_bins)
     binned = null_safe_join(counts, stats, group).withColumn(
         "bin", F.when(F.col("n_distinct") <= max_bins, F.col("score"))
         .otherwise(F.size(F.filter("edges", lambda e: e < F.col("score"))).cast("double")))
