@@ -74,9 +74,13 @@ class BoostingSettings:
     learning_rate: float = 0.3
 
     def as_params(self) -> dict:
-        return {"gamma": self.gamma, "learning_rate": self.learning_rate,
-                "max_depth": self.max_depth, "n_estimators": self.n_estimators,
-                "subsample": self.subsample}
+        """Settings in the logged parameter format: tree counts and depths
+        are integers, and whole gamma values print as integers (0, 1) while
+        subsample and learning_rate stay decimals (1.0)."""
+        gamma = int(self.gamma) if float(self.gamma).is_integer() else float(self.gamma)
+        return {"gamma": gamma, "learning_rate": float(self.learning_rate),
+                "max_depth": int(self.max_depth), "n_estimators": int(self.n_estimators),
+                "subsample": float(self.subsample)}
 
 
 def weighted_booster(settings: BoostingSettings, n_train: int, seed: int = SEED,

@@ -107,8 +107,9 @@ def test_small_search_has_no_fold_leakage(spark, sf0001):
     table = selection.random_search(spark, two_folds, candidates, 5.0, k=2, workers=2)
     rows = {r.candidate: r for r in table.collect()}
     assert set(rows) == {0, 1}
-    assert json.loads(rows[0].params) == {"gamma": 0.0, "learning_rate": 0.3, "max_depth": 3,
-                                          "n_estimators": 5, "subsample": 1.0}
+    assert rows[0].params == ('{"gamma": 0, "learning_rate": 0.3, "max_depth": 3, '
+                              '"n_estimators": 5, "subsample": 1.0}')
+    assert json.loads(rows[1].params)["gamma"] == 0.5
     for r in rows.values():
         for m in selection.SEARCH_METRICS:
             assert 0.0 <= r[f"mean_test_{m}"] <= 1.0
