@@ -1,29 +1,35 @@
-"""Stored results of expensive model selection, shared by the jobs that need
-them (search table, refitted model), so one search serves refitting, scoring
-and evaluation.
+"""Stored results of expensive steps (the model-ready table, a search with its
+refitted model), reused by later jobs on the same inputs.
 
 Entries live under the session's shared checkpoint folder, in a folder named
 by a digest of the inputs' paths, sizes and modification times and of the
-settings; changed inputs or settings give a new entry. An entry is complete
-only once its fitted model is saved, which is written last.
+settings; changed inputs or settings give a new entry. Each save goes to a
+new attempt folder and is marked complete last, so a save cut short by a
+failure is never read and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from casefile.session import ensure_checkpoint_dir, table_path
 
+COMPLETE = "_COMPLETE"
 
-def _status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
     summary = fs.getContentSummary(hpath)
@@ -35,6 +41,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file unless it exists."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
+
+
 def entry_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...],
                settings: dict) -> str:
     """Folder of the stored entry for these inputs and settings."""
@@ -45,15 +58,50 @@ def entry_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str,
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/casefile/store/{kind}-{digest}"
 
 
-def load(spark: SparkSession, path: str) -> tuple[DataFrame, PipelineModel] | None:
+def complete_attempt(spark: SparkSession, entry: str) -> str | None:
+    """A completed attempt folder of the entry, if any."""
+    fs, hpath = _fs(spark, entry)
+    if not fs.exists(hpath):
+        return None
+    for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+        child = status.getPath().toString()
+        if status.isDirectory() and exists(spark, f"{child}/{COMPLETE}"):
+            return child
+    return None
+
+
+def new_attempt(entry: str) -> str:
+    """A fresh attempt folder of the entry."""
+    return f"{entry}/{uuid.uuid4().hex}"
+
+
+def load_table(spark: SparkSession, entry: str) -> DataFrame | None:
+    """The stored table of a complete entry, else None."""
+    attempt = complete_attempt(spark, entry)
+    return None if attempt is None else spark.read.parquet(f"{attempt}/table")
+
+
+def save_table(spark: SparkSession, entry: str, table: DataFrame) -> DataFrame:
+    """Store a table in a new attempt and mark it complete."""
+    attempt = new_attempt(entry)
+    table.write.mode("errorifexists").parquet(f"{attempt}/table")
+    mark(spark, f"{attempt}/{COMPLETE}")
+    return spark.read.parquet(f"{attempt}/table")
+
+
+def load(spark: SparkSession, entry: str) -> tuple[DataFrame, PipelineModel] | None:
     """The stored (table, model) of a complete entry, else None."""
-    if not exists(spark, f"{path}/model"):
+    attempt = complete_attempt(spark, entry)
+    if attempt is None:
         return None
-    return spark.read.parquet(f"{path}/table"), PipelineModel.load(f"{path}/model")
+    return spark.read.parquet(f"{attempt}/table"), PipelineModel.load(f"{attempt}/model")
 
 
-def save(path: str, table: DataFrame, model: PipelineModel) -> tuple[DataFrame, PipelineModel]:
-    """Store the table, then the model (which marks the entry complete)."""
-    table.write.mode("overwrite").parquet(f"{path}/table")
-    model.write().overwrite().save(f"{path}/model")
-    return table.sparkSession.read.parquet(f"{path}/table"), model
+def save(spark: SparkSession, entry: str, table: DataFrame,
+         model: PipelineModel) -> tuple[DataFrame, PipelineModel]:
+    """Store a table and a fitted pipeline in a new attempt, then mark it complete."""
+    attempt = new_attempt(entry)
+    table.write.mode("errorifexists").parquet(f"{attempt}/table")
+    model.write().save(f"{attempt}/model")
+    mark(spark, f"{attempt}/{COMPLETE}")
+    return spark.read.parquet(f"{attempt}/table"), model

@@ -43,12 +43,15 @@ def model_ready_split(spark: SparkSession, data_dir: str, output_path: str | Non
     Without ``output_path`` the table is kept in the shared store, keyed by
     the inputs and settings, and an existing complete copy is reused.
     """
-    path = output_path or artifacts.entry_path(
+    table = split_frame(spark, data_dir, seed, test_share, folds)
+    if output_path:
+        write_table(table, output_path)
+        return spark.read.parquet(output_path)
+    entry = artifacts.entry_path(
         spark, "model_ready", data_dir, ("office_actions", "rejections", "citations"),
         {"seed": seed, "test_share": test_share, "folds": folds})
-    if output_path or not artifacts.exists(spark, f"{path}/_SUCCESS"):
-        write_table(split_frame(spark, data_dir, seed, test_share, folds), path)
-    return spark.read.parquet(path)
+    stored = artifacts.load_table(spark, entry)
+    return stored if stored is not None else artifacts.save_table(spark, entry, table)
 
 
 def stratified_split(spark: SparkSession, data_dir: str,

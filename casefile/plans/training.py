@@ -196,7 +196,7 @@ def searched_model(spark: SparkSession, data_dir: str, n: int = SEARCH_CANDIDATE
     table = table.cache()
     best = selection.best_row(table)
     model, _ = selection.fit_final(train, settings[best["candidate"]], weight, seed)
-    return artifacts.save(path, table, model)
+    return artifacts.save(spark, path, table, model)
 
 
 def search_report(table: DataFrame, path: str, k: int = 50) -> str:

@@ -9,8 +9,8 @@ updates its application. Each micro-batch emits the applications it changed
 (update mode); the sink finishes those rows (citation count, categories of
 the earliest letter, days of prosecution) and writes them as that batch's
 partition of the stored table. Progress and state live in the checkpoint,
-so a stopped stream resumes without loss or double counting, and replaying
-a batch rewrites the same partition.
+so a stopped stream resumes without loss or double counting, and a replayed
+batch appends the same rows again, which leaves the table unchanged.
 """
 
 from __future__ import annotations

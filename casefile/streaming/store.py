@@ -1,10 +1,11 @@
 """A keyed table kept as a log of batch partitions.
 
-Each merged batch writes the full current rows of the keys it changed into
-its own partition ``batch=<n>``; rewriting a batch replaces only that
-partition, so replaying a batch is harmless. The current table is the row of
-each key from its highest batch, found with one aggregation (no window over
-the whole table).
+Each merged batch appends the full current rows of the keys it changed,
+tagged with its batch number, into partition ``batch=<n>``. Nothing is ever
+deleted: replaying a batch appends the same rows again, which is harmless,
+because the current table is the row of each key from its highest batch
+(latest write on ties), found with one aggregation (no window over the whole
+table).
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
+WRITTEN = "written_at"
+
+
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Write the changed rows of one batch, replacing that batch if present."""
-    rows.withColumn(BATCH, F.lit(int(batch)).cast("bigint")).write \
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BATCH).parquet(path)
+    """Append the changed rows of one batch."""
+    write_batches(rows.withColumn(BATCH, F.lit(int(batch)).cast("bigint")), path)
 
 
 def write_batches(rows: DataFrame, path: str) -> None:
-    """Write rows that carry their own ``batch`` column, replacing only the
-    batches present in ``rows``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    """Append rows that carry their own ``batch`` column."""
+    rows.withColumn(WRITTEN, F.current_timestamp()).write.mode("append") \
         .partitionBy(BATCH).parquet(path)
 
 
@@ -36,13 +37,5 @@ def current_rows(spark: SparkSession, path: str, key: str | list[str],
     log = spark.read.parquet(path)
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("row"))
+        F.max_by(F.struct(*values), F.struct(BATCH, WRITTEN)).alias("row"))
     return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]).select(*columns)
-
-
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()

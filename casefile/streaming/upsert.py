@@ -76,12 +76,12 @@ def run_upsert(spark: SparkSession, actions: DataFrame, rejections: DataFrame,
         if stop_after is not None:
             pending = pending[:stop_after]
         # Merge in chunks of consecutive pending months, oldest first.
-        # A chunk may span months merged before; rewriting them is harmless.
+        # A chunk may span months merged before; writing them again is harmless.
         for start in range(0, len(pending), chunk_months):
             chunk = pending[start:start + chunk_months]
             merge_months(letters, chunk[0], chunk[-1], rollup, counts, table_path)
             for month in chunk:
-                store.mark(spark, f"{commits}/{month}")
+                artifacts.mark(spark, f"{commits}/{month}")
     finally:
         letters.unpersist()
         rollup.unpersist()

@@ -90,7 +90,7 @@ def test_chunked_merge_writes_the_single_month_rows(spark, sf0001):
     chunked, single = _fresh(), _fresh()
     upsert.merge_months(letters, first, last, rollup, counts, chunked)
     upsert.merge_batch(letters, pick, rollup, counts, single)
-    a = spark.read.parquet(chunked).where(F.col("batch") == pick).drop("batch")
-    b = spark.read.parquet(single).drop("batch")
+    a = spark.read.parquet(chunked).where(F.col("batch") == pick).drop("batch", "written_at")
+    b = spark.read.parquet(single).drop("batch", "written_at")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
