@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame
@@ -97,12 +97,6 @@ def design_pipeline(scaled: bool, categories: Sequence[str] = CATEGORY_COLUMNS,
     return Pipeline(stages=stages)
 
 
-def vocabulary_sizes(model: PipelineModel) -> list[int]:
-    """Number of training values of each category column."""
-    indexer = model.stages[0]
-    return [len(labels) for labels in indexer.labelsArray]
-
-
 def one_hot_entries(frame: DataFrame, train: DataFrame,
                     categories: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Sparse one-hot entries (app_id, slot, 1.0) with a vocabulary learned on
