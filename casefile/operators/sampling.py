@@ -129,7 +129,7 @@ def split_and_fold(df: DataFrame, seed: int = DEFAULT_SEED,
     if folds:
         out = out.withColumn("fold", F.when(train, F.pmod(F.col("fold_start") + F.col("class_rank")
                                                           - 1, F.lit(folds))).cast("int"))
-    return out.drop("class_rank", "quota", "fold_start")
+    return out.select(*df.columns, "split", *(["fold"] if folds else []))
 
 
 def stratified_subsample(df: DataFrame, n: int | None, seed: int = DEFAULT_SEED,
@@ -147,7 +147,7 @@ def stratified_subsample(df: DataFrame, n: int | None, seed: int = DEFAULT_SEED,
     if folds:
         out = out.withColumn("fold", F.pmod(F.col("fold_start") + F.col("class_rank") - 1,
                                             F.lit(folds)).cast("int"))
-    return out.drop("class_rank", "quota", "fold_start")
+    return out.select(*df.columns, *(["fold"] if folds else []))
 
 
 def approx_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: float = DEFAULT_TEST_SHARE,

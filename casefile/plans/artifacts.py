@@ -21,6 +21,10 @@ from casefile.session import ensure_checkpoint_dir, table_path
 
 COMPLETE = "_COMPLETE"
 
+# Part of every entry key; raised whenever a stored format changes, so
+# entries written in an older format are never read.
+FORMAT_VERSION = 2
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -53,7 +57,8 @@ def entry_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str,
     """Folder of the stored entry for these inputs and settings."""
     stamp = {name: _status(spark, table_path(data_dir, name)) for name in tables}
     digest = hashlib.sha1(json.dumps(
-        {"data_dir": data_dir, "inputs": stamp, "settings": settings, "kind": kind},
+        {"data_dir": data_dir, "inputs": stamp, "settings": settings, "kind": kind,
+         "format": FORMAT_VERSION},
         sort_keys=True, default=str).encode()).hexdigest()[:20]
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/casefile/store/{kind}-{digest}"
 

@@ -49,7 +49,8 @@ def model_ready_split(spark: SparkSession, data_dir: str, output_path: str | Non
         return spark.read.parquet(output_path)
     entry = artifacts.entry_path(
         spark, "model_ready", data_dir, ("office_actions", "rejections", "citations"),
-        {"seed": seed, "test_share": test_share, "folds": folds})
+        {"seed": seed, "test_share": test_share, "folds": folds,
+         "schema": table.schema.simpleString()})
     stored = artifacts.load_table(spark, entry)
     return stored if stored is not None else artifacts.save_table(spark, entry, table)
 

@@ -127,3 +127,10 @@ def test_feature_frame_rejects_bad_labels(spark):
         feats.require_two_classes(feats.feature_label_frame(one_class))
     row = feats.feature_label_frame(spark.createDataFrame([tuple(base + [1])], schema)).first()
     assert row.art_unit == "nan" and row.label == 1
+
+
+def test_model_ready_columns_keep_feature_order(spark, sf0001):
+    from casefile.operators import features as feats
+    table = modeling.model_ready_split(spark, sf0001)
+    assert table.columns == ["app_id", "art_unit", "uspc_class", "uspc_subclass",
+                             *feats.NUMERIC_FEATURES, "label", "split", "fold"]
