@@ -131,3 +131,10 @@ def application_table_rejection_rows(spark: SparkSession, data_dir: str,
                                      output_path: str | None = None) -> DataFrame:
     """The application table with 102/103 grounds counted by rejection row."""
     return application_table(spark, data_dir, output_path, count_rows=True)
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` applications of the application table by app_id: the
+    head of the table shown before modelling (a top-n by key, so only n rows
+    per task reach the final merge)."""
+    return build_application_table(spark, data_dir).orderBy("app_id").limit(n)

@@ -202,3 +202,5 @@ UNION ALL SELECT 'citations', 'orphan', count(*) FROM citations
 UNION ALL SELECT 'citations', 'repeated_rows',
   (SELECT count(*) FROM citations) - (SELECT count(*) FROM (SELECT DISTINCT * FROM citations))
 """
+
+PREVIEW_SQL = f"SELECT * FROM ({APPLICATION_TABLE_SQL}) ORDER BY app_id LIMIT 10"

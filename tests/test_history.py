@@ -24,6 +24,7 @@ JOBS = [
     ("load_rejections", prosecution.load_rejections, sql.LOAD_REJECTIONS_SQL),
     ("load_citations", prosecution.load_citations, sql.LOAD_CITATIONS_SQL),
     ("input_checks", prosecution.input_checks, sql.INPUT_CHECKS_SQL),
+    ("preview", prosecution.preview, sql.PREVIEW_SQL),
 ]
 
 
@@ -106,3 +107,11 @@ def test_edge_history(spark):
     counted = {r.app_id: r for r in history.application_table(
         actions, rejections, citations, count_rows=True).collect()}
     assert counted["app1"].is_103 == 3
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_enriching_joins_keep_every_letter(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    letters = prosecution.load_actions(spark, data_dir).count()
+    assert prosecution.attach_rejections(spark, data_dir).count() == letters
+    assert prosecution.attach_citations(spark, data_dir).count() == letters

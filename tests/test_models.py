@@ -122,3 +122,27 @@ def test_small_search_has_no_fold_leakage(spark, sf0001):
     finally:
         for fd in folds:
             fd.release()
+
+
+def test_encoders_learn_from_fitting_rows_only(spark):
+    # Made-up rows: category "only_valid" appears only in the held-out fold.
+    from casefile.operators import features as feats
+    cols = ", ".join(f"{c} bigint" for c in feats.NUMERIC_FEATURES)
+    schema = (f"app_id string, art_unit string, uspc_class string, uspc_subclass string, "
+              f"{cols}, label int, fold int")
+    nums = [1] * len(feats.NUMERIC_FEATURES)
+    rows = [(f"a{i}", "1600", "424", "001", *nums, i % 2, 0 if i < 6 else 1) for i in range(12)]
+    rows.append(("z1", "only_valid", "424", "001", *nums, 1, 1))
+    frame = spark.createDataFrame(rows, schema)
+    folds = selection.encode_folds(frame, scaled=True, k=2)
+    try:
+        held_out = {r.app_id: r.features for r in folds[1].valid.collect()}
+        fitted = {r.app_id: r.features for r in folds[1].fit.collect()}
+        assert "z1" in held_out and "z1" not in fitted
+        size = held_out["z1"].size
+        assert size == fitted["a0"].size
+        # The unseen art unit has no slot: its one-hot block for art_unit is empty.
+        assert held_out["z1"].toArray()[0] == 0.0 and fitted["a0"].toArray()[0] == 1.0
+    finally:
+        for fd in folds:
+            fd.release()
