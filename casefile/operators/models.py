@@ -37,8 +37,15 @@ def needs_scaling(name: str) -> bool:
     return name == LOGREG
 
 
+# Convergence tolerance of the logistic fit: comparisons and cross-validation
+# need scores, not the last digits of the optimum that coefficient reports use.
+COMPARISON_TOL = 1e-6
+OPTIMUM_TOL = 1e-9
+
+
 def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FOREST_DEPTH,
-               features: str = "features", label: str = "label"):
+               features: str = "features", label: str = "label",
+               tol: float = COMPARISON_TOL):
     """Unfitted estimator of one compared classifier."""
     common = dict(featuresCol=features, labelCol=label)
     if name == LOGREG:
@@ -46,7 +53,7 @@ def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FO
         # when regParam = 1 / n; the intercept is not penalised.
         return LogisticRegression(regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                                   standardization=False, fitIntercept=True, maxIter=2000,
-                                  tol=1e-9, maxBlockSizeInMB=1.0, **common)
+                                  tol=tol, maxBlockSizeInMB=1.0, **common)
     if name == FOREST:
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt",
                                       impurity="gini", bootstrap=True, maxDepth=forest_depth,

@@ -72,7 +72,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of L2 logistic regression (C = 1) on the scaled design:
     slot -1 is the intercept, slots 0.. follow the design matrix."""
     train, _ = train_test_rows(spark, data_dir)
-    model = _fit_named(models.LOGREG, train)
+    model = _fit_named(models.LOGREG, train, tol=models.OPTIMUM_TOL)
     fitted = model.stages[-1]
     rows = [(-1, float(fitted.intercept))]
     rows += [(i, float(c)) for i, c in enumerate(fitted.coefficients.toArray())]
