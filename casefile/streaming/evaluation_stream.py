@@ -5,6 +5,8 @@ distinct score: enough for every metric, exactly, and bounded by the number
 of distinct scores rather than rows. Each micro-batch writes the changed
 counts as its partition of a stored count table; the metrics are computed
 from the latest counts with the same exact, bucketed plan as the batch job.
+With continuous scores the distinct scores approach the row count, so large
+streams want the RocksDB state store provider.
 """
 
 from __future__ import annotations

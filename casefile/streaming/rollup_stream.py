@@ -11,6 +11,12 @@ the earliest letter, days of prosecution) and writes them as that batch's
 partition of the stored table. Progress and state live in the checkpoint,
 so a stopped stream resumes without loss or double counting, and a replayed
 batch appends the same rows again, which leaves the table unchanged.
+
+State holds one row per application, so it grows with the application
+count. For large state, configure the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) before the first start.
+The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
+at the first start of a checkpoint.
 """
 
 from __future__ import annotations
