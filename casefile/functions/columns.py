@@ -67,3 +67,21 @@ def strict_mean(score: Column) -> Column:
 def strict_stddev_pop(score: Column) -> Column:
     """Population deviation that is null when any input is null."""
     return F.when(F.count(F.lit(1)) == F.count(score), F.stddev_pop(score))
+
+
+def count_below(edges: Column, value: Column, max_edges: int) -> Column:
+    """Number of elements of the ascending array ``edges`` strictly below
+    ``value``, by binary search: about log2(max_edges) steps per row instead
+    of a scan of every edge. ``max_edges`` bounds the array length."""
+    steps = max(1, int(max_edges).bit_length() + 1)
+    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        below = F.element_at(edges, mid + 1) < value
+        return F.when(lo >= hi, acc).otherwise(F.struct(
+            F.when(below, mid + 1).otherwise(lo).alias("lo"),
+            F.when(below, hi).otherwise(mid).alias("hi")))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casefile.functions.columns import ratio_or_null, ratio_or_zero
+from casefile.functions.columns import count_below, ratio_or_null, ratio_or_zero
 from casefile.operators.joins import broadcast_if_small, null_safe_join
 
 # Group columns of logged predictions: a test group has a null fold.
@@ -131,7 +131,7 @@ def ladder_from_counts(counts: DataFrame, group: Sequence[str],
     # the edges whenever their size allows.
     edges = broadcast_if_small(edges, 64 + 8 * buckets)
     bucketed = null_safe_join(counts, edges, group).withColumn(
-        "bucket", F.size(F.filter("edges", lambda e: e < F.col("score")))).drop("edges")
+        "bucket", count_below(F.col("edges"), F.col("score"), buckets)).drop("edges")
 
     by_group = Window.partitionBy(*group)
     down = by_group.orderBy(F.col("bucket").desc())
@@ -273,7 +273,7 @@ def binned_auc(scored: DataFrame, group: Sequence[str], max_bins: int = MAX_BINS
     stats = broadcast_if_small(null_safe_join(stats, distinct, group), 64 + 8 * max_bins)
     binned = null_safe_join(counts, stats, group).withColumn(
         "bin", F.when(F.col("n_distinct") <= max_bins, F.col("score"))
-        .otherwise(F.size(F.filter("edges", lambda e: e < F.col("score"))).cast("double")))
+        .otherwise(count_below(F.col("edges"), F.col("score"), max_bins).cast("double")))
     bins = binned.groupBy(*group, "bin").agg(F.sum("pos").alias("pos"),
                                              F.sum("neg").alias("neg"))
     desc = Window.partitionBy(*group).orderBy(F.col("bin").desc())

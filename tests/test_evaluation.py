@@ -172,3 +172,17 @@ def test_binned_auc_is_exact_with_few_distinct_scores(spark, odd):
             checked += 1
         assert r.roc_auc_approx is None or 0.0 <= r.roc_auc_approx <= 1.0
     assert checked > 0
+
+
+def test_count_below_matches_a_scan(spark):
+    import random
+    from casefile.functions.columns import count_below
+    rng = random.Random(7)
+    rows = []
+    for _ in range(300):
+        edges = sorted(rng.choice([0.1, 0.2, 0.5, rng.random()]) for _ in range(rng.randint(0, 40)))
+        rows.append((edges, rng.choice([0.1, 0.2, 0.5, rng.random(), -1.0, 2.0])))
+    df = spark.createDataFrame(rows, "edges array<double>, v double")
+    got = df.select(count_below(F.col("edges"), F.col("v"), 40).alias("k"), "edges", "v").collect()
+    for r in got:
+        assert r.k == sum(1 for e in r.edges if e < r.v)
