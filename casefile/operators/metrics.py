@@ -30,7 +30,7 @@ PREDICTION_GROUP = ("run_id", "model", "split", "fold")
 DEFAULT_THRESHOLD = 0.5
 
 # Number of score buckets per group used to spread running sums.
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
 
 # Upper bound on the number of bins of the approximate AUC.
 MAX_BINS = 1000
@@ -126,7 +126,7 @@ def ladder_from_counts(counts: DataFrame, group: Sequence[str],
     group = list(group)
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(
-        F.percentile_approx("score", cuts, 1000).alias("edges"))
+        F.percentile_approx("score", cuts, max(1000, 10 * buckets)).alias("edges"))
     # One row per group; a group may hold a third of all scores, so broadcast
     # the edges whenever their size allows.
     edges = broadcast_if_small(edges, 64 + 8 * buckets)
