@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from casefile.llm.tables import read
 from casefile.llm.text import WHITE_SPACE, bind, words
 
-SYMBOLS = r"[#*$%&|<>]"
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -46,22 +45,26 @@ def repeated_words(tokens: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """Statistics of one whole text as a struct of longs; null text has no words or lines.
 
-    n_words; word_chars (code points in words); n_symbols (characters of ``SYMBOLS``);
+    n_words; word_chars (code points in words); n_symbols (characters of ``#*$%&|<>``);
     n_dup_lines (lines with a word that equal an earlier one); n_repeat_words (see
     ``repeated_words``); n_exclaims; n_capitals (A-Z).
     """
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")
     duplicates = bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    return bind(words(text), lambda w: F.struct(
+
+    def count(marks: Column, others: str) -> Column:
+        return F.char_length(F.regexp_replace(marks, others, "")).cast("long")
+
+    # One pass over the text keeps every character that is counted below.
+    marked = F.regexp_replace(whole, r"[^!A-Z#*$%&|<>]+", "")
+    return bind(marked, lambda marks: bind(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.char_length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long")
-        .alias("n_symbols"),
+        count(marks, "[^#*$%&|<>]+").alias("n_symbols"),
         duplicates.cast("long").alias("n_dup_lines"),
         repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.char_length(F.regexp_replace(whole, "[^!]+", "")).cast("long").alias("n_exclaims"),
-        F.char_length(F.regexp_replace(whole, "[^A-Z]+", "")).cast("long").alias("n_capitals")))
+        count(marks, "[^!]+").alias("n_exclaims"), count(marks, "[^A-Z]+").alias("n_capitals"))))
 
 
 def rates(stats: Column) -> dict[str, Column]:
@@ -177,24 +180,26 @@ def verdict(rules: list[tuple[Condition, ...]], features: dict[str, Column]) ->
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """Statistics of labelled documents: all of them, or ``max_labelled`` spread by hash."""
+    """Rates of labelled documents and whether they fail the base checks: all of them, or
+    ``max_labelled`` spread by hash."""
     chosen = (labels.filter("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # At most max_labelled pairs of numbers are broadcast.
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return (joined.select("doc_id", "quality", text_statistics(F.col("text")).alias("s"))
-            .filter(~fails_base(F.col("s")))
-            .select("doc_id", "quality", *[c.alias(n) for n, c in rates(F.col("s")).items()]))
+    return joined.select("doc_id", "quality", bind(text_statistics(F.col("text")), lambda s: F.struct(
+        fails_base(s).alias("base_failed"),
+        F.struct(*[c.alias(n) for n, c in rates(s).items()]).alias("rates"))).alias("s"))
 
 
 def fit(docs: DataFrame, labels: DataFrame,
         max_labelled: int = 10_000) -> list[tuple[Condition, ...]]:
     """Rules for documents labelled 0. Learning sees at most ``max_labelled`` documents; more
     labels would only sharpen thresholds. Repeated labels of a document count as their lowest."""
-    rows = sorted(labelled_sample(docs, labels, max_labelled).collect())
-    names = [] if not rows else [n for n in rows[0].asDict() if n not in ("doc_id", "quality")]
-    table = {n: np.array([r[n] for r in rows], float) for n in names}
+    sample = labelled_sample(docs, labels, max_labelled).collect()
+    rows = sorted((r for r in sample if not r["s"]["base_failed"]), key=lambda r: r["doc_id"])
+    names = list(rows[0]["s"]["rates"].asDict()) if rows else []
+    table = {n: np.array([r["s"]["rates"][n] for r in rows], float) for n in names}
     return learn_rules(table, np.array([r["quality"] == 0 for r in rows], bool))
 
 
