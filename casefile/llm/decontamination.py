@@ -4,10 +4,11 @@
    position, term. A closing mark after the last word gives each document's length.
 2. The index gives corpus frequencies, and with them the two rarest places of each benchmark
    window. Subtracting a place from its postings gives the position where the item would begin;
-   documents where two lists meet at the same (or nearly the same) position are candidates.
+   where all such lists of some window meet at the same (or nearly the same) position, the
+   document is a candidate.
 3. The lists of the remaining terms are intersected at the candidate positions only.
 
-An exact window always holds its two rarest terms in place, so step 2 loses none.
+An exact window always holds its rarest terms in place, so step 2 loses none.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from casefile.llm.text import bind, lower_ascii
 WINDOW_WORDS = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Rows of a table that may be broadcast; each holds numbers, or one benchmark item's terms.
-BROADCAST_ROWS = 100_000
+# Rows of a table that may be broadcast. A candidate is about 60 bytes, a benchmark word less.
+BROADCAST_ROWS = 1_000_000
 
 
 def _small(table: DataFrame, rows: int) -> DataFrame:
@@ -68,33 +69,45 @@ def rarest_places(items: DataFrame, postings: DataFrame, width: int) -> DataFram
         F.greatest(F.lit(0), F.col("place") - (width - 1)),
         F.greatest(F.lit(0), F.least(F.col("place"), F.size("terms") - width)))
     by_window = Window.partitionBy("item_id", "terms", "start").orderBy("n", "place")
-    return (placed.join(frequencies, "term").withColumn("start", F.explode(starts))
+    rare = (placed.join(frequencies, "term").withColumn("start", F.explode(starts))
             .withColumn("rank", F.row_number().over(by_window)).filter("rank <= 2")
             .select("term", "item_id", "terms", (F.col("place") + 1).alias("place")).distinct())
+    return rare.withColumn("places", F.collect_list("place").over(
+        Window.partitionBy("item_id", "terms"))).select(
+        "term", "item_id", F.xxhash64("terms").alias("version"), "place", "places",
+        F.size("terms").alias("length"))
 
 
-def candidate_places(postings: DataFrame, rare: DataFrame, slop: int) -> DataFrame:
-    """(doc, item_id, version, offset): where position lists of an item's rare terms meet.
+def candidate_places(postings: DataFrame, rare: DataFrame, width: int, slop: int) -> DataFrame:
+    """(doc, item_id, version, length, offset): where the position lists of all rare places of
+    some window of an item meet.
 
-    ``offset`` is the document position before the item's first word; ``version`` hashes the
-    item's terms. Offsets at most ``slop`` apart count as met, which leaves room for words put
-    in or left out.
+    ``offset`` is the document position before the item's first word. Offsets at most ``slop``
+    apart count as met, which leaves room for words put in or left out.
     """
+    offset = F.col("at") - F.col("place")
     lists = postings.join(_small(rare, rare.count()), "term").groupBy(
-        "doc", "item_id", F.xxhash64("terms").alias("version"),
-        (F.size("terms") == 1).alias("single")).agg(F.sort_array(F.collect_set(F.struct(
-            (F.col("at") - F.col("place")).alias("offset"), "place"))).alias("met"))
-
-    def meets(x: Column, k: Column, s: Column) -> Column:
-        after, before = F.get(s, k + 1)["offset"], F.get(s, k - 1)["offset"]
-        return (F.coalesce(after - x["offset"] <= slop, F.lit(False))
-                | F.coalesce(x["offset"] - before <= slop, F.lit(False)))
-
-    near = bind(F.col("met"), lambda s: F.filter(s, lambda x, k: meets(x, k, s)))
-    offsets = F.array_distinct(F.transform(
-        F.when(F.col("single"), F.col("met")).otherwise(near), lambda x: x["offset"]))
-    return (lists.filter("single or size(met) > 1")
-            .select("doc", "item_id", "version", F.explode(offsets).alias("offset")))
+        "doc", "item_id", "version", "length").agg(
+        F.collect_set(F.struct(offset.alias("offset"), "place")).alias("met"),
+        F.first("places").alias("places")).filter("length = 1 or size(met) > 1")
+    # Cheap and mostly decisive: two lists must come close at all.
+    close = bind(F.array_sort(F.transform("met", lambda x: x["offset"])), lambda s: F.exists(
+        F.transform(s, lambda o, k: F.coalesce(F.get(s, k + 1) - o <= slop, F.lit(False))),
+        lambda x: x))
+    lists = lists.filter((F.col("length") == 1) | close)
+    size = F.least(F.lit(width), F.col("length"))
+
+    def holds_window(o: Column) -> Column:
+        """Whether ``size`` places in a row have no rare one that is missing at offset ``o``."""
+        present = F.transform(F.filter("met", lambda x: F.abs(x["offset"] - o) <= slop),
+                              lambda x: x["place"])
+        missing = F.array_sort(F.concat(F.array(F.lit(0), F.col("length") + 1),
+                                        F.array_except("places", present)))
+        return bind(missing, lambda m: F.exists(F.transform(
+            m, lambda x, k: F.coalesce(F.get(m, k + 1) - x > size, F.lit(False))), lambda x: x))
+
+    offsets = F.filter(F.array_distinct(F.transform("met", lambda x: x["offset"])), holds_window)
+    return lists.select("doc", "item_id", "version", "length", F.explode(offsets).alias("offset"))
 
 
 def _runs(places: Column, size: Column) -> Column:
@@ -116,21 +129,22 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     """
     items = stored(benchmark_items(benchmark.select("item_id", "text")), "benchmark")
     postings = build_index(docs.select("doc_id", "text"), items)
-    rare = stored(rarest_places(items.select("item_id", "terms"), postings, width), "rare-places")
-    places = stored(candidate_places(postings, rare, slop), "candidates")
-    versions = items.select(F.col("item_id").alias("id"), "terms",
-                            F.xxhash64("terms").alias("version"))
-    sought = places.join(F.broadcast(versions) if items.count() <= BROADCAST_ROWS else versions,
-                         places["item_id"].eqNullSafe(versions["id"])
-                         & (places["version"] == versions["version"])).select(
-        "doc", "item_id", "offset", "terms")
+    rare = stored(rarest_places(items.select("item_id", "terms"), postings, width),
+                  "rare-places")
+    places = stored(candidate_places(postings, rare, width, slop), "candidates")
+    inside = postings.withColumnRenamed("doc", "in_doc").join(
+        _small(places, places.count()),
+        (F.col("in_doc") == F.col("doc")) & (F.col("at") > F.col("offset") - slop)
+        & (F.col("at") <= F.col("offset") + F.col("length") + slop))
+    versions = items.select(F.col("item_id").alias("of_item"), "terms",
+                            F.xxhash64("terms").alias("of_version"))
     # The item's words around a posting's place, of which one must be the posting's term.
     around = F.slice("terms", F.greatest(F.col("at") - F.col("offset") - slop, F.lit(1)),
                      F.greatest(F.least(F.lit(2 * slop + 1), F.col("at") - F.col("offset") + slop),
                                 F.lit(0)))
-    matched = postings.withColumnRenamed("doc", "in_doc").join(
-        _small(sought, places.count()),
-        (F.col("in_doc") == F.col("doc")) & F.array_contains(around, F.col("term")))
+    matched = inside.join(
+        _small(versions, items.count()), F.col("item_id").eqNullSafe(F.col("of_item"))
+        & (F.col("version") == F.col("of_version"))).filter(F.array_contains(around, F.col("term")))
     first = F.greatest(F.col("at") - F.col("offset") - slop, F.lit(1))
     near = F.filter(F.transform(around, lambda t, k: F.when(t == F.col("term"), first + k)),
                     lambda p: p.isNotNull())
