@@ -31,6 +31,8 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
     "notice popup promo promoted promotion recommended related search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+# A tag that the end of a cut page leaves open.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
@@ -153,7 +155,7 @@ class BlockParser(HTMLParser):
 def main_text(page: str | None, tree: tuple | int) -> str:
     """The article's blocks in page order, one per line."""
     parser = BlockParser()
-    parser.feed(page or "")
+    parser.feed(CUT_TAG.sub("", page or ""))
     parser.close()
     parser.flush()
     blocks = parser.blocks
