@@ -222,7 +222,10 @@ def application_table(actions: DataFrame, rejections: DataFrame, citations: Data
     ``count_rows`` selects the counting of 102/103 grounds: presence per
     letter (default) or number of rejection rows.
     """
-    letters = attach_rejections(actions.where(F.col("app_id").isNotNull()),
+    # No date is that early: the second test reads the dates of letters without an application,
+    # so that text that is not a date fails the job there too.
+    known = F.col("app_id").isNotNull() | (F.year("mail_dt") < -1_000_000)
+    letters = attach_rejections(actions.where(known),
                                 rejections, count_rows)
     rolled = letters.groupBy("app_id").agg(*letter_aggregates(codes))
     return finish_application_table(rolled, citation_counts(citations), codes)

@@ -204,8 +204,7 @@ def roc_curve(ladder: DataFrame, group: Sequence[str], thin: bool = True) -> Dat
     origin = (ladder.where(F.col("is_top"))
               .select(*group, F.lit(0).alias("point"),
                       F.lit(float("inf")).alias("threshold"),
-                      F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
-                      F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"), "P", "N"))
+                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"), "P", "N"))
     return origin.unionByName(points).drop("P", "N")
 
 

@@ -37,15 +37,12 @@ def needs_scaling(name: str) -> bool:
     return name == LOGREG
 
 
-# Convergence tolerance of the logistic fit: comparisons and cross-validation
-# need scores, not the last digits of the optimum that coefficient reports use.
-COMPARISON_TOL = 1e-6
-OPTIMUM_TOL = 1e-9
+# Convergence tolerance of every logistic fit.
+LOGISTIC_TOL = 1e-9
 
 
 def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FOREST_DEPTH,
-               features: str = "features", label: str = "label",
-               tol: float = COMPARISON_TOL):
+               features: str = "features", label: str = "label"):
     """Unfitted estimator of one compared classifier."""
     common = dict(featuresCol=features, labelCol=label)
     if name == LOGREG:
@@ -53,7 +50,7 @@ def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FO
         # when regParam = 1 / n; the intercept is not penalised.
         return LogisticRegression(regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                                   standardization=False, fitIntercept=True, maxIter=2000,
-                                  tol=tol, maxBlockSizeInMB=1.0, **common)
+                                  tol=LOGISTIC_TOL, maxBlockSizeInMB=1.0, **common)
     if name == FOREST:
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt",
                                       impurity="gini", bootstrap=True, maxDepth=forest_depth,
@@ -64,8 +61,8 @@ def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FO
         return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, maxBins=256, seed=seed,
                              **common)
     if name == BOOSTED_COMPACT:
-        # At most 31 leaves: depth 5 gives up to 32; at least 20 rows per leaf.
-        return GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, minInstancesPerNode=20,
+        # At most 31 leaves: depth 4 gives up to 16, depth 5 could give 32.
+        return GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, minInstancesPerNode=20,
                              maxBins=255, seed=seed, **common)
     raise ValueError(f"unknown classifier {name!r}; expected one of {MODEL_NAMES}")
 

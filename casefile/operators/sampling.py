@@ -75,8 +75,9 @@ def class_quotas(df: DataFrame, take: Column, label: str = "label",
     staged = staged.withColumn("t", take.cast("bigint"))
     staged = staged.select(
         "*",
-        F.expr("(n_c * t) div n").alias("base"),
-        F.pmod(F.col("n_c") * F.col("t"), F.col("n")).alias("rem"))
+        # Decimal: the product of two row counts can exceed a bigint.
+        F.expr("(cast(n_c as decimal(19, 0)) * t) div n").alias("base"),
+        F.expr("pmod(cast(n_c as decimal(19, 0)) * t, n)").alias("rem"))
     staged = staged.withColumn("left", F.col("t") - F.sum("base").over(everything))
     order = everything.orderBy(F.col("rem").desc(), F.col(label).asc())
     staged = staged.withColumn(

@@ -127,7 +127,8 @@ def leaderboard_from_predictions(spark: SparkSession, data_dir: str) -> DataFram
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out test metrics in long form: (run_id, Model, Metric, Score)."""
-    report = evaluation_table(spark, data_dir).where(F.col("split") == "test")
+    held_out = _scored(spark, data_dir).where(F.col("split") == "test")
+    report = metrics.evaluation_table(held_out, GROUP)
     wide = report.select("run_id", F.col("model").alias("Model"),
                          *[F.col(src).alias(shown) for src, shown in DISPLAY_NAMES])
     return wide.unpivot(["run_id", "Model"], [shown for _, shown in DISPLAY_NAMES],

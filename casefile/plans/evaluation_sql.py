@@ -86,7 +86,7 @@ kept AS (
   WHERE rn = 1 OR next_pos IS NULL OR pos <> next_pos OR neg <> next_neg
 )
 SELECT {_GROUP}, 0 AS point, CAST('Infinity' AS DOUBLE) AS threshold,
-  CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr
+  0.0 AS fpr, 0.0 AS tpr
 FROM kept WHERE rn = 1
 UNION ALL
 SELECT {_GROUP}, CAST(row_number() OVER (PARTITION BY {_GROUP} ORDER BY score DESC) AS INT),
