@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import stored
+from casefile.llm.rows import KEY, row_key, stored
 from casefile.llm.tables import read
 
 # One pattern per type; earlier types win where two begin at the same character.
@@ -140,26 +140,30 @@ def choose_surrogates(entities: DataFrame, key: str, max_attempts: int = 20) ->
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with every entity replaced, and n_entities (mentions) of each document.
 
-    Null texts stay null. Repeated rows get equal results; null ids are kept.
+    Null texts stay null. Repeated rows get equal results; null ids are kept. Texts without an
+    entity pass straight through; only the others are moved to meet their replacements.
     """
-    held = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    docs = docs.select("doc_id", "text")
     text = F.col("text")
-    mentions = stored(held.filter(text.rlike(MAY_HOLD)).select("row", F.regexp_extract_all(
-        text, F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("found")).filter("size(found) > 0")
-        .distinct().select("row", F.posexplode("found").alias("at", "mention"))
+    holds = F.coalesce(text.rlike(MAY_HOLD) & text.rlike(ANY_ENTITY), F.lit(False))
+    held = stored(docs.filter(holds).select("*", *row_key(docs, "doc_id"), F.regexp_extract_all(
+        text, F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("found")), "held")
+    mentions = stored(
+        held.select(*KEY, "found").distinct()
+        .select(*KEY, F.posexplode("found").alias("at", "mention"))
         .withColumn("kind", F.coalesce(entity_type(F.col("mention")), F.lit("secret")))
         .withColumn("form", canonical(F.col("kind"), F.col("mention"))), "mentions")
     chosen = choose_surrogates(mentions.select("kind", "form").distinct(), key)
-    new = mentions.join(chosen, ["kind", "form"]).groupBy("row").agg(F.sort_array(F.collect_list(
+    new = mentions.join(chosen, ["kind", "form"]).groupBy(*KEY).agg(F.sort_array(F.collect_list(
         F.struct("at", in_format(F.col("kind"), F.col("mention"), F.col("surrogate"))
                  .alias("new")))).alias("new"))
     # Text between entities and their replacements alternate, so nothing is replaced twice.
     between = F.split(text, ANY_ENTITY)
     rebuilt = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(
         a, F.coalesce(b, F.lit("")))), "")
-    return held.join(new, "row", "left").select(
-        "doc_id", F.when(F.col("new").isNull(), text).otherwise(rebuilt).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_entities"))
+    replaced = held.join(new, KEY).select(
+        "doc_id", rebuilt.alias("text"), F.size("new").cast("long").alias("n_entities"))
+    return docs.filter(~holds).withColumn("n_entities", F.lit(0).cast("long")).union(replaced)
 
 
 def private_documents(spark: SparkSession, data_dir: str, key: str = "casefile") -> DataFrame:
