@@ -108,15 +108,14 @@ def _history_aggregates() -> list[Column]:
     ]
 
 
-def application_rollup(enriched: DataFrame) -> DataFrame:
+def application_rollup(enriched: DataFrame, citations: DataFrame) -> DataFrame:
     """The 21 per-application aggregates of letters that already carry their
-    rejection rollup and citation count (see attach_rejections and
-    attach_citations)."""
+    rejection rollup (see attach_rejections). Letters are aggregated before
+    they meet the citation counts, so an application with many letters is
+    reduced before the shuffle."""
     letters = enriched.where(F.col("app_id").isNotNull())
-    return letters.groupBy("app_id").agg(
-        *_history_aggregates(),
-        F.max("citation_count").cast("bigint").alias("citation_count"),
-    )
+    rolled = letters.groupBy("app_id").agg(*_history_aggregates())
+    return attach_citations(rolled, citations)
 
 
 def document_type_counts(actions: DataFrame,

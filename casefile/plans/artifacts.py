@@ -53,9 +53,14 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def entry_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...],
-               settings: dict) -> str:
-    """Folder of the stored entry for these inputs and settings."""
+               settings: dict, growing: str | None = None) -> str:
+    """Folder of the stored entry for these inputs and settings. The table ``growing`` may gain
+    part files without changing the entry, if it is a folder of them."""
     stamp = {name: _status(spark, table_path(data_dir, name)) for name in tables}
+    if growing:
+        fs, hpath = _fs(spark, table_path(data_dir, growing))
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+            stamp[growing] = "deliveries"
     digest = hashlib.sha1(json.dumps(
         {"data_dir": data_dir, "inputs": stamp, "settings": settings, "kind": kind,
          "format": FORMAT_VERSION},

@@ -82,9 +82,7 @@ def attach_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 per-application aggregates of the enriched letter history."""
     actions, rejections, citations = _inputs(spark, data_dir)
-    enriched = history.attach_citations(history.attach_rejections(actions, rejections),
-                                        citations)
-    return history.application_rollup(enriched)
+    return history.application_rollup(history.attach_rejections(actions, rejections), citations)
 
 
 def document_type_counts(spark: SparkSession, data_dir: str,

@@ -23,12 +23,10 @@ GROUP = list(metrics.PREDICTION_GROUP)
 COLUMNS = [*GROUP, "n", "accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
-def prediction_stream(spark: SparkSession, folder: str, file_pattern: str | None,
+def prediction_stream(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Predictions read as a stream with the declared schema."""
     reader = spark.readStream.schema(schemas.PREDICTIONS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
@@ -61,6 +59,6 @@ def evaluation_stream(spark: SparkSession, data_dir: str,
                       output_path: str | None = None) -> DataFrame:
     """Stream ``predictions`` of ``data_dir`` and return the current metrics."""
     base = output_path or artifacts.entry_path(spark, "evaluation_stream", data_dir,
-                                               ("predictions",), {})
-    rows = prediction_stream(spark, data_dir, "predictions.parquet")
+                                               ("predictions",), {}, growing="predictions")
+    rows = prediction_stream(spark, store.deliveries(data_dir, "predictions"))
     return run_evaluation_stream(spark, rows, f"{base}/counts", f"{base}/checkpoint")

@@ -34,12 +34,10 @@ from casefile.streaming import store
 INPUTS = ("office_actions", "rejections", "citations")
 
 
-def letter_stream(spark: SparkSession, folder: str, file_pattern: str | None,
+def letter_stream(spark: SparkSession, folder: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Office actions read as a stream with the declared schema."""
     reader = spark.readStream.schema(schemas.OFFICE_ACTIONS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return readers.prepare_actions(reader.parquet(folder))
@@ -75,9 +73,11 @@ def application_rollup_stream(spark: SparkSession, data_dir: str,
                               output_path: str | None = None) -> DataFrame:
     """Stream ``office_actions`` of ``data_dir`` into the stored application
     table and return it. The default location (table and checkpoint) is keyed
-    by the inputs, so a second call resumes the same stream."""
-    base = output_path or artifacts.entry_path(spark, "rollup_stream", data_dir, INPUTS, {})
-    letters = letter_stream(spark, data_dir, "office_actions.parquet")
+    by the inputs, so a second call resumes the same stream and reads only
+    part files delivered since. Changed rejections or citations start anew."""
+    base = output_path or artifacts.entry_path(spark, "rollup_stream", data_dir, INPUTS, {},
+                                               growing="office_actions")
+    letters = letter_stream(spark, store.deliveries(data_dir, "office_actions"))
     return run_rollup_stream(spark, letters, readers.load_rejections(spark, data_dir),
                              readers.load_citations(spark, data_dir), f"{base}/table",
                              f"{base}/checkpoint")

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 BATCH = "batch"
 
-
 WRITTEN = "written_at"
 
 
+def deliveries(data_dir: str, name: str) -> str:
+    """Path pattern under which a stream finds one input table, be it a single
+    file or a folder of part files."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Append the changed rows of one batch."""
     write_batches(rows.withColumn(BATCH, F.lit(int(batch)).cast("bigint")), path)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casefile.plans import evaluation_sql, prosecution_sql
+from casefile.plans import evaluation_sql, prosecution, prosecution_sql
 from casefile.sources import readers
 from casefile.streaming import evaluation_stream, rollup_stream, upsert
 from oracle import assert_matches
@@ -49,12 +49,12 @@ def test_rollup_stream_restart_and_batching(spark, sf0001):
     # First run sees two deliveries, one file per micro-batch; then stops.
     for p in ("part01", "part02"):
         os.rename(os.path.join(source, p), os.path.join(staging, p))
-    letters = rollup_stream.letter_stream(spark, staging + "/*", None, 1)
+    letters = rollup_stream.letter_stream(spark, staging + "/*", 1)
     rollup_stream.run_rollup_stream(spark, letters, rejections, citations,
                                     f"{base}/table", f"{base}/checkpoint")
     for p in ("part03", "part04"):
         os.rename(os.path.join(source, p), os.path.join(staging, p))
-    letters = rollup_stream.letter_stream(spark, staging + "/*", None, 1)
+    letters = rollup_stream.letter_stream(spark, staging + "/*", 1)
     out = rollup_stream.run_rollup_stream(spark, letters, rejections, citations,
                                           f"{base}/table", f"{base}/checkpoint")
     assert_matches(out, sf0001, prosecution_sql.APPLICATION_TABLE_SQL)
@@ -94,3 +94,29 @@ def test_chunked_merge_writes_the_single_month_rows(spark, sf0001):
     b = spark.read.parquet(single).drop("batch", "written_at")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_continue_when_a_table_folder_gains_a_part_file(spark, sf0001):
+    folder = _fresh()
+    for name in ("rejections", "citations"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for name, stream, batch in (
+            ("office_actions", rollup_stream.application_rollup_stream,
+             prosecution.application_table),
+            ("predictions", evaluation_stream.evaluation_stream, None)):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        early = F.pmod(F.xxhash64("app_id"), F.lit(3)) > 0
+        path = f"{folder}/{name}.parquet"
+        rows.filter(early).coalesce(1).write.parquet(path)
+        first = stream(spark, folder)
+        before = first.count()
+        rows.filter(~F.coalesce(early, F.lit(False))).coalesce(1).write.mode("append").parquet(path)
+        second = stream(spark, folder)
+        roots = [{f.rsplit("/batch=", 1)[0] for f in t.inputFiles()} for t in (first, second)]
+        assert roots[0] == roots[1]
+        if batch:
+            whole = batch(spark, folder)
+            assert before < second.count() == whole.count()
+            assert second.exceptAll(whole).isEmpty()
+        else:
+            assert second.agg(F.sum("n")).first()[0] == rows.filter("score is not null").count()
