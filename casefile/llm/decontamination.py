@@ -16,21 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import stored
+from casefile.llm.rows import small, stored
 from casefile.llm.tables import read
 from casefile.llm.text import bind, lower_ascii
 
 WINDOW_WORDS = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Rows of a table that may be broadcast. A candidate is about 60 bytes, a benchmark word less.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``table`` within the row bound; beyond it Spark joins by shuffle."""
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
-
 
 def _split_words(text: Column) -> Column:
     """Words of digits, a-z and non-ASCII characters after lower-casing A-Z, between two empty
@@ -57,7 +49,7 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text",
     tokens = docs.select(
         F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text]).alias("text")).alias("doc"),
         F.posexplode(_split_words(docs[text])).alias("at", "word")).filter("at > 0")
-    return stored(tokens.join(_small(vocabulary, vocabulary.count()), "word")
+    return stored(tokens.join(small(vocabulary, vocabulary.count()), "word")
                   .select("doc", "at", "term"), "postings")
 
 
@@ -86,7 +78,7 @@ def candidate_places(postings: DataFrame, rare: DataFrame, width: int, slop: int
     apart count as met, which leaves room for words put in or left out.
     """
     offset = F.col("at") - F.col("place")
-    lists = postings.join(_small(rare, rare.count()), "term").groupBy(
+    lists = postings.join(small(rare, rare.count()), "term").groupBy(
         "doc", "item_id", "version", "length").agg(
         F.collect_set(F.struct(offset.alias("offset"), "place")).alias("met"),
         F.first("places").alias("places")).filter("length = 1 or size(met) > 1")
@@ -133,7 +125,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
                   "rare-places")
     places = stored(candidate_places(postings, rare, width, slop), "candidates")
     inside = postings.withColumnRenamed("doc", "in_doc").join(
-        _small(places, places.count()),
+        small(places, places.count()),
         (F.col("in_doc") == F.col("doc")) & (F.col("at") > F.col("offset") - slop)
         & (F.col("at") <= F.col("offset") + F.col("length") + slop))
     versions = items.select(F.col("item_id").alias("of_item"), "terms",
@@ -143,7 +135,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
                      F.greatest(F.least(F.lit(2 * slop + 1), F.col("at") - F.col("offset") + slop),
                                 F.lit(0)))
     matched = inside.join(
-        _small(versions, items.count()), F.col("item_id").eqNullSafe(F.col("of_item"))
+        small(versions, items.count()), F.col("item_id").eqNullSafe(F.col("of_item"))
         & (F.col("version") == F.col("of_version"))).filter(F.array_contains(around, F.col("term")))
     first = F.greatest(F.col("at") - F.col("offset") - slop, F.lit(1))
     near = F.filter(F.transform(around, lambda t, k: F.when(t == F.col("term"), first + k)),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import stored
+from casefile.llm.rows import small, stored
 
 # Short notices as their authors ask users to write them, by SPDX identifier.
 TEMPLATES = {
@@ -81,8 +81,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     """
     scanned = stored(files.select("path", notice_lines(F.coalesce("text", F.lit(""))).alias(
         "notice")), "notices")
-    matches = match_templates(scanned.select("notice").filter("notice != ''").distinct(), templates)
-    own = stored(scanned.join(matches, "notice", "left").select("path", "license", "cosine"), "own")
+    matches = stored(match_templates(
+        scanned.select("notice").filter("notice != ''").distinct(), templates).select(
+        F.xxhash64("notice").alias("of_notice"), "license", "cosine"), "matches")
+    # Most files share a few notices or have none, so the matches go to the files.
+    own = stored(scanned.join(
+        small(matches, matches.count()), F.xxhash64("notice") == F.col("of_notice"), "left")
+        .select("path", "license", "cosine"), "own")
     name = F.element_at(F.split("path", "/"), -1)
     folder = F.get(directories_above(F.col("path")), 0)
     licensed = own.filter(F.col("license").isNotNull() & name.rlike(LICENSE_FILE)).groupBy(

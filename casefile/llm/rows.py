@@ -15,6 +15,14 @@ from casefile.session import scratch_path
 
 KEY = ["__row_id", "__row_hash"]
 
+# Rows of a narrow table (some 60 bytes a row) that may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(table: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``table`` within the row bound; beyond it Spark joins by shuffle."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table`` written to the session's shared folder and read back: later steps neither
