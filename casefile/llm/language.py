@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casefile.llm.rows import small
 from casefile.llm.tables import read
 
 UNKNOWN = "und"
@@ -25,6 +26,10 @@ LEVEL = 9
 PIECE_BYTES = 1_000
 MIN_MARGIN = 0.02
 
+# The dictionaries' texts are drawn from this many times as many rows, by hash slots.
+SPARE_DRAWS = 4
+DRAW_SLOTS = 1 << 30
+
 
 def letters(text: str) -> bytes:
     """Lower-case letters of the whole text with single spaces between words."""
@@ -36,19 +41,22 @@ def fit(docs: DataFrame, docs_per_language: int = 400,
     """Dictionary content for each language of ``docs`` (doc_id, text, lang). At most
     ``docs_per_language`` texts spread by hash give at most ``chars_per_doc`` characters each. The
     commonest language comes first and wins ties."""
-    usable = docs.filter("lang is not null and text rlike '\\\\p{L}'").select(
-        "lang", "doc_id", F.xxhash64("doc_id").alias("draw"), "text")
-    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    chosen = usable.select("lang", "doc_id", "draw").withColumn(
-        "n", F.row_number().over(order)).filter(F.col("n") <= docs_per_language)
-    rows = usable.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi").select(
-        "lang", "draw", F.substring("text", 1, chars_per_doc).alias("text")).collect()
+    counts = docs.filter("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    languages = counts.orderBy(F.desc("rows"), "lang").collect()
+    # A share of each language's rows by hash, some of them unusable, goes to the exact draw:
+    # no task gets a whole language.
+    share = F.lit(DRAW_SLOTS * SPARE_DRAWS * docs_per_language) / F.col("rows")
+    drawn = docs.select("lang", "doc_id", "text", F.xxhash64("doc_id").alias("draw")).join(
+        small(counts, len(languages)), "lang").filter(
+        (F.pmod("draw", F.lit(DRAW_SLOTS)) < share) & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "draw", F.substring("text", 1, chars_per_doc).alias("text"))
+    order = Window.partitionBy("lang").orderBy("draw", "text")
+    rows = drawn.withColumn("n", F.row_number().over(order)).filter(
+        F.col("n") <= docs_per_language).orderBy("lang", "n").collect()
     content: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["draw"], r["text"])):
+    for row in rows:
         content.setdefault(row["lang"], []).append(letters(row["text"]))
-    commonest = docs.filter("lang is not null").groupBy("lang").count().orderBy(
-        F.desc("count"), "lang").collect()
-    return {r["lang"]: b" ".join(content[r["lang"]]) for r in commonest if r["lang"] in content}
+    return {r["lang"]: b" ".join(content[r["lang"]]) for r in languages if r["lang"] in content}
 
 
 def identify(text: Column, content: dict[str, bytes]) -> Column:
