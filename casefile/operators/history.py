@@ -208,6 +208,12 @@ def finish_application_table(rolled: DataFrame, counts: DataFrame,
     )
 
 
+def known_letters(actions: DataFrame) -> DataFrame:
+    """Letters with an application. No date is as early as the second test asks: it reads the
+    dates of the other letters, so that text that is not a date fails the job there too."""
+    return actions.where(F.col("app_id").isNotNull() | (F.year("mail_dt") < -1_000_000))
+
+
 def application_table(actions: DataFrame, rejections: DataFrame, citations: DataFrame,
                       codes: Sequence[str] = DEFAULT_DOCUMENT_CODES,
                       count_rows: bool = False) -> DataFrame:
@@ -221,15 +227,38 @@ def application_table(actions: DataFrame, rejections: DataFrame, citations: Data
     ``count_rows`` selects the counting of 102/103 grounds: presence per
     letter (default) or number of rejection rows.
     """
-    # No date is that early: the second test reads the dates of letters without an application,
-    # so that text that is not a date fails the job there too.
-    known = F.col("app_id").isNotNull() | (F.year("mail_dt") < -1_000_000)
-    letters = attach_rejections(actions.where(known),
-                                rejections, count_rows)
+    letters = attach_rejections(known_letters(actions), rejections, count_rows)
     rolled = letters.groupBy("app_id").agg(*letter_aggregates(codes))
     return finish_application_table(rolled, citation_counts(citations), codes)
 
 
+def unit_outcomes(applications: DataFrame) -> DataFrame:
+    """How examination ends by art unit and year of the first letter, with totals per unit and
+    over all (``level`` is unit_year, unit or all; columns a level does not group by are null).
+
+    Applications without an art unit or date form groups of their own. The exact median keeps one
+    counter per distinct number of days, which the calendar bounds.
+    """
+    def share(column: str) -> Column:
+        return F.count_if(F.col(column) == 1) / F.count(F.lit(1))
+
+    level = F.when(F.grouping_id() == 0, "unit_year").when(
+        F.grouping_id() == 1, "unit").otherwise("all")
+    return applications.withColumn("first_year", F.year("first_mail_date")).rollup(
+        "art_unit", "first_year").agg(
+        level.alias("level"), F.count(F.lit(1)).alias("applications"),
+        F.count_if(F.col(LABEL) == 1).alias("allowed"), share(LABEL).alias("allowed_share"),
+        F.median("prosecution_days").alias("median_days"),
+        F.avg("app_id_count").alias("mean_letters"),
+        F.avg("citation_count").alias("mean_citations"),
+        *[share(f"rejection_{ground}").alias(f"share_{ground}")
+          for ground in ("101", "102", "103", "112")],
+        share("alice_in").alias("share_alice")).select(
+        "level", "art_unit", "first_year", "applications", "allowed", "allowed_share",
+        "median_days", "mean_letters", "mean_citations", "share_101", "share_102", "share_103",
+        "share_112", "share_alice")
+
+
 def rejected_actions(actions: DataFrame, rejections: DataFrame) -> DataFrame:
     """Letter rows with at least one counted rejection ground, with the number
     of obviousness rows and the Alice flag (row-counting rollup)."""

@@ -258,13 +258,20 @@ def binned_auc(scored: DataFrame, group: Sequence[str], max_bins: int = MAX_BINS
     """Approximate ROC AUC from at most ``max_bins`` score bins per group.
 
     Groups with at most ``max_bins`` distinct scores use the scores as bins
-    (exact); others cut at ``max_bins - 1`` approximate row quantiles. Scores
-    within one bin count as tied. Null when a class is absent.
+    (exact); others cut at approximate quantiles of each class, half of the
+    bins for either. So a bin holds few rows of a class besides those at its
+    upper edge, however rare the class or heavy a tie, and the error stays
+    near 2 / ``max_bins``. Scores within one bin count as tied. Null when a
+    class is absent.
     """
     group = list(group)
-    cuts = [i / max_bins for i in range(1, max_bins)]
+    per_class = max_bins // 2
+    cuts = [i / per_class for i in range(1, per_class)]
+    edges = [F.coalesce(F.percentile_approx(F.when(F.col("label") == label, F.col("score")),
+                                            cuts, 10 * max_bins), F.array().cast("array<double>"))
+             for label in (0, 1)]
     stats = scored.groupBy(*group).agg(
-        F.percentile_approx("score", cuts, 10 * max_bins).alias("edges"))
+        F.array_sort(F.array_distinct(F.concat(*edges))).alias("edges"))
     counts = scored.groupBy(*group, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"))
@@ -299,3 +306,11 @@ def evaluation_table(scored: DataFrame, group: Sequence[str],
                               *threshold_metrics().values())
     ranking = ranking_metrics(score_ladder(scored, group, buckets), group)
     return null_safe_join(threshold, ranking, group, "left")
+
+
+def best_thresholds(ladder: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the score that gives the largest F1 when every row at or above it is predicted
+    positive (``threshold``, the largest of equals) and that ``f1``."""
+    f1 = 2 * F.col("tp") / (F.col("P") + F.col("tp") + F.col("fp"))
+    return ladder.groupBy(*group).agg(F.max(F.struct(f1.alias("f1"), "score")).alias("best")).select(
+        *group, F.col("best.score").alias("threshold"), "best.f1")

@@ -133,3 +133,21 @@ def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
                          *[F.col(src).alias(shown) for src, shown in DISPLAY_NAMES])
     return wide.unpivot(["run_id", "Model"], [shown for _, shown in DISPLAY_NAMES],
                         "Metric", "Score")
+
+
+def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (run, model), the threshold with the best F1 on validation rows, all folds together,
+    and the held-out metrics it gives (null without held-out rows)."""
+    group = ["run_id", "model"]
+    scored = _scored(spark, data_dir).where(~F.isnan("score"))
+    chosen = metrics.best_thresholds(
+        metrics.score_ladder(scored.where("split = 'validation'"), group), group)
+    decided = scored.where("split = 'test'").join(chosen, group).withColumn(
+        "prediction", (F.col("score") >= F.col("threshold")).cast("int"))
+    held_out = metrics.confusion_totals(decided, group).select(
+        *group, F.col("n").alias("n_test"),
+        *[value.alias(f"test_{name}") for name, value in metrics.threshold_metrics().items()])
+    return chosen.join(held_out, group, "left").select(
+        *group, "threshold", F.col("f1").alias("validation_f1"),
+        F.coalesce("n_test", F.lit(0)).alias("n_test"),
+        "test_accuracy", "test_precision", "test_recall", "test_f1")

@@ -136,3 +136,32 @@ PRECISION_RECALL_CURVE_SQL = f"""WITH {_scored()}, {_LADDER}
 SELECT {_GROUP}, CAST(rn AS INT) AS point, score AS threshold,
   tp / nullif(CAST(P AS DOUBLE), 0) AS recall, tp / CAST(tp + fp AS DOUBLE) AS precision
 FROM ladder"""
+
+DECISION_THRESHOLD_SQL = """
+WITH scored AS (SELECT * FROM predictions WHERE score IS NOT NULL AND NOT isnan(score)),
+steps AS (
+  SELECT run_id, model, score, sum(pos) OVER down AS tp, sum(n) OVER down AS above,
+         sum(pos) OVER (PARTITION BY run_id, model) AS p
+  FROM (SELECT run_id, model, score, count(*) AS n, sum(label) AS pos FROM scored
+        WHERE split = 'validation' GROUP BY ALL)
+  WINDOW down AS (PARTITION BY run_id, model ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+),
+chosen AS (
+  SELECT run_id, model, score AS threshold, f1 AS validation_f1
+  FROM (SELECT *, CAST(2 * tp AS DOUBLE) / CAST(p + above AS DOUBLE) AS f1 FROM steps)
+  QUALIFY row_number() OVER (PARTITION BY run_id, model ORDER BY f1 DESC, score DESC) = 1
+),
+totals AS (
+  SELECT run_id, model, count(*) AS n,
+    count(*) FILTER (WHERE label = 1 AND score >= threshold) AS tp,
+    count(*) FILTER (WHERE label = 0 AND score >= threshold) AS fp,
+    count(*) FILTER (WHERE label = 1 AND score < threshold) AS fn
+  FROM scored JOIN chosen USING (run_id, model) WHERE split = 'test' GROUP BY ALL
+)
+SELECT run_id, model, threshold, validation_f1, coalesce(n, 0) AS n_test,
+  (n - fp - fn) / n AS test_accuracy,
+  CASE WHEN n > 0 THEN coalesce(tp / nullif(tp + fp, 0), 0) END AS test_precision,
+  CASE WHEN n > 0 THEN coalesce(tp / nullif(tp + fn, 0), 0) END AS test_recall,
+  CASE WHEN n > 0 THEN coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) END AS test_f1
+FROM chosen LEFT JOIN totals USING (run_id, model)
+"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casefile.operators import history
+from casefile.operators import features, history, timeline
 from casefile.session import scratch_path
 from casefile.sources import readers
 from casefile.sources.writers import write_table
@@ -136,3 +136,19 @@ def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     head of the table shown before modelling (a top-n by key, so only n rows
     per task reach the final merge)."""
     return build_application_table(spark, data_dir).orderBy("app_id").limit(n)
+
+
+def history_at_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application table as it stood at each letter, with the outcome of the later ones."""
+    return timeline.history_at_letter(*_inputs(spark, data_dir))
+
+
+def art_unit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes, length and grounds of examination by art unit and year, with totals."""
+    return history.unit_outcomes(build_application_table(spark, data_dir))
+
+
+def document_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application, letters of every document code found in the data."""
+    actions = readers.load_actions(spark, data_dir)
+    return features.document_code_counts(actions, features.document_code_indexer(actions))

@@ -23,15 +23,18 @@ rj AS (
 )"""
 
 
-def _application_table(combine: str) -> str:
-    return f"""
-WITH {_LETTERS},{_rollup(combine)},
+_ENRICHED = """
 enriched AS (
   SELECT l.*, coalesce(r.rejection_count, 0) AS rejection_count,
          coalesce(r.alice_in, 0) AS alice_in, coalesce(r.bilski_in, 0) AS bilski_in,
          coalesce(r.is_102, 0) AS is_102, coalesce(r.is_103, 0) AS is_103
   FROM letters l LEFT JOIN rj r ON l.ifw_number = r.ifw_number
-),
+)"""
+
+
+def _application_table(combine: str) -> str:
+    return f"""
+WITH {_LETTERS},{_rollup(combine)},{_ENRICHED},
 firsts AS (
   SELECT app_id, art_unit, uspc_class, uspc_subclass FROM (
     SELECT *, row_number() OVER (PARTITION BY app_id
@@ -204,3 +207,69 @@ UNION ALL SELECT 'citations', 'repeated_rows',
 """
 
 PREVIEW_SQL = f"SELECT * FROM ({APPLICATION_TABLE_SQL}) ORDER BY app_id LIMIT 10"
+
+_FLAGS = ("rejection_fp_mismatch", "rejection_101", "rejection_102", "rejection_103",
+          "rejection_112", "rejection_dp", "objection", "allowed_claims", "cite102_gt1",
+          "cite103_gt3", "cite103_eq1", "alice_in", "bilski_in")
+_SUMS = ("cite103_max", "rejection_count", "is_102", "is_103")
+
+# The application table over each letter and the earlier ones of its application.
+HISTORY_AT_LETTER_SQL = f"""
+WITH {_LETTERS},{_rollup('max')},{_ENRICHED},
+cites AS (
+  SELECT app_id, ifw_number, count(*) AS n FROM citations GROUP BY app_id, ifw_number
+),
+single AS (
+  SELECT app_id, ifw_number, min(mail_dt) AS mail_date, any_value(art_unit) AS art_unit,
+    any_value(uspc_class) AS uspc_class, any_value(uspc_subclass) AS uspc_subclass,
+    count(*) AS copies, {", ".join(f"max({c}) AS {c}" for c in _FLAGS)},
+    {", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in _SUMS)},
+    count(*) FILTER (WHERE document_cd = 'CTFR') AS ctfr,
+    count(*) FILTER (WHERE document_cd = 'CTNF') AS ctnf
+  FROM enriched GROUP BY app_id, ifw_number
+)
+SELECT *, CAST((epoch_us(last_mail_date) - epoch_us(first_mail_date)) // 86400000000 AS BIGINT)
+    AS prosecution_days
+FROM (
+  SELECT s.ifw_number, count(*) OVER upto AS letter_no, mail_date, s.app_id,
+    first_value(art_unit) OVER upto AS art_unit, first_value(uspc_class) OVER upto AS uspc_class,
+    first_value(uspc_subclass) OVER upto AS uspc_subclass,
+    CAST(sum(copies) OVER upto AS BIGINT) AS app_id_count,
+    {", ".join(f"max({c}) OVER upto AS {c}" for c in _FLAGS)},
+    {", ".join(f"CAST(sum({c}) OVER upto AS BIGINT) AS {c}" for c in _SUMS)},
+    min(mail_date) OVER upto AS first_mail_date, max(mail_date) OVER upto AS last_mail_date,
+    CAST(sum(coalesce(n, 0)) OVER upto AS BIGINT) AS citation_count,
+    CAST(sum(ctfr) OVER upto AS BIGINT) AS CTFR_count,
+    CAST(sum(ctnf) OVER upto AS BIGINT) AS CTNF_count,
+    max(allowed_claims) OVER (PARTITION BY s.app_id ORDER BY mail_date NULLS LAST, s.ifw_number
+                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS allowed_later
+  FROM single s LEFT JOIN cites c ON s.app_id = c.app_id AND s.ifw_number = c.ifw_number
+  WINDOW upto AS (PARTITION BY s.app_id ORDER BY mail_date NULLS LAST, s.ifw_number
+                  ROWS UNBOUNDED PRECEDING))
+"""
+
+ART_UNIT_OUTCOMES_SQL = f"""
+SELECT CASE grouping(art_unit, first_year) WHEN 0 THEN 'unit_year' WHEN 1 THEN 'unit'
+         ELSE 'all' END AS level,
+  art_unit, first_year, count(*) AS applications,
+  count(*) FILTER (WHERE allowed_claims = 1) AS allowed,
+  count(*) FILTER (WHERE allowed_claims = 1) / count(*) AS allowed_share,
+  CAST(median(prosecution_days) AS DOUBLE) AS median_days, avg(app_id_count) AS mean_letters,
+  avg(citation_count) AS mean_citations,
+  count(*) FILTER (WHERE rejection_101 = 1) / count(*) AS share_101,
+  count(*) FILTER (WHERE rejection_102 = 1) / count(*) AS share_102,
+  count(*) FILTER (WHERE rejection_103 = 1) / count(*) AS share_103,
+  count(*) FILTER (WHERE rejection_112 = 1) / count(*) AS share_112,
+  count(*) FILTER (WHERE alice_in = 1) / count(*) AS share_alice
+FROM (SELECT *, CAST(year(first_mail_date) AS INTEGER) AS first_year FROM ({APPLICATION_TABLE_SQL}))
+GROUP BY ROLLUP (art_unit, first_year)
+"""
+
+DOCUMENT_CODE_FEATURES_SQL = """
+WITH letters AS (SELECT app_id, document_cd FROM office_actions
+                 WHERE app_id IS NOT NULL AND document_cd IS NOT NULL),
+codes AS (SELECT document_cd, CAST(row_number() OVER (ORDER BY document_cd) - 1 AS INTEGER) AS slot
+          FROM (SELECT DISTINCT document_cd FROM letters))
+SELECT app_id, slot, document_cd || '_count' AS feature, count(*) AS value
+FROM letters JOIN codes USING (document_cd) GROUP BY ALL
+"""

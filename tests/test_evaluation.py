@@ -18,6 +18,7 @@ JOBS = [
      sql.PRECISION_RECALL_CURVE_SQL),
     ("evaluation_report", evaluation.evaluation_report, sql.EVALUATION_REPORT_SQL),
     ("fold_metrics", evaluation.fold_metrics, sql.FOLD_METRICS_SQL),
+    ("decision_threshold", evaluation.decision_threshold, sql.DECISION_THRESHOLD_SQL),
     ("leaderboard_from_predictions", evaluation.leaderboard_from_predictions,
      sql.LEADERBOARD_FROM_PREDICTIONS_SQL),
     ("metrics_long", evaluation.metrics_long, sql.METRICS_LONG_SQL),
@@ -186,3 +187,14 @@ def test_count_below_matches_a_scan(spark):
     got = df.select(count_below(F.col("edges"), F.col("v"), 40).alias("k"), "edges", "v").collect()
     for r in got:
         assert r.k == sum(1 for e in r.edges if e < r.v)
+
+
+def test_binned_auc_keeps_rare_positives_apart_from_a_heavy_tie(spark):
+    # Made up: 1,000 positives just below a score that most of the 200,000 negatives share.
+    positives = spark.range(1000).selectExpr("'g' AS g", "1 AS label", "0.5 + id / 1e7 AS score")
+    negatives = spark.range(200_000).selectExpr(
+        "'g' AS g", "0 AS label", "if(id % 4 > 0, 0.51D, 0.6D + id / 1e7) AS score")
+    scored = metrics.scored_rows(positives.union(negatives))
+    approx = metrics.binned_auc(scored, ["g"]).first().roc_auc_approx
+    exact = metrics.evaluation_table(scored, ["g"]).first().roc_auc
+    assert approx == pytest.approx(exact, abs=0.005)

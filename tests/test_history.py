@@ -25,6 +25,10 @@ JOBS = [
     ("load_citations", prosecution.load_citations, sql.LOAD_CITATIONS_SQL),
     ("input_checks", prosecution.input_checks, sql.INPUT_CHECKS_SQL),
     ("preview", prosecution.preview, sql.PREVIEW_SQL),
+    ("history_at_letter", prosecution.history_at_letter, sql.HISTORY_AT_LETTER_SQL),
+    ("art_unit_outcomes", prosecution.art_unit_outcomes, sql.ART_UNIT_OUTCOMES_SQL),
+    ("document_code_features", prosecution.document_code_features,
+     sql.DOCUMENT_CODE_FEATURES_SQL),
 ]
 
 
