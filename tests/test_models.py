@@ -146,3 +146,22 @@ def test_encoders_learn_from_fitting_rows_only(spark):
     finally:
         for fd in folds:
             fd.release()
+
+
+def test_every_document_code_is_a_feature_with_a_lasting_slot(spark):
+    schema = "app_id string, document_cd string"
+    letters = spark.createDataFrame([("1", "CTNF"), ("1", "CTNF"), ("1", "ctnf"), ("2", "A.1 b"),
+                                     ("3", None), (None, "XXXX")], schema)
+    indexer = features.document_code_indexer(letters)
+    counts = features.document_code_counts(letters, indexer)
+    assert sorted(map(tuple, counts.collect())) == [
+        ("1", 1, "CTNF_count", 2), ("1", 2, "ctnf_count", 1), ("2", 0, "A.1 b_count", 1)]
+    # Later letters keep the slots; a code that came since is left out.
+    later = spark.createDataFrame([("4", "ctnf"), ("4", "AAAA")], schema)
+    assert [tuple(r) for r in features.document_code_counts(later, indexer).collect()] == [
+        ("4", 2, "ctnf_count", 1)]
+    frame = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "a")], "app_id string, c string")
+    whole = features.with_document_codes(frame, counts, indexer)
+    pipe = encoding.design_pipeline(False, categories=["c"], numeric=["document_codes"]).fit(whole)
+    vectors = {r.app_id: r.features.toArray().tolist() for r in pipe.transform(whole).collect()}
+    assert vectors == {"1": [1, 0, 0, 2, 1], "2": [0, 1, 1, 0, 0], "3": [1, 0, 0, 0, 0]}
