@@ -26,7 +26,6 @@ ENTITIES = {
               r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in ENTITIES.values())
-MAY_HOLD = r"@|\d{3}|\d\.\d|Mr|Ms|Herr|Frau|Señor|Monsieur|Madame|Госп"
 
 # Invented people: given names by gender and script, and family names by script.
 GIVEN = {("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Karl Leon Max".split(),
@@ -145,7 +144,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     text = F.col("text")
-    holds = F.coalesce(text.rlike(MAY_HOLD) & text.rlike(ANY_ENTITY), F.lit(False))
+    holds = F.coalesce(text.rlike(ANY_ENTITY), F.lit(False))
     held = stored(docs.filter(holds).select("*", *row_key(docs, "doc_id"), F.regexp_extract_all(
         text, F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("found")), "held")
     mentions = stored(

@@ -77,3 +77,14 @@ def test_surrogates_keep_type_and_identity(spark):
     assert "ask Frau " in new["text"]
     spaced, plain = new["text"].split(", ")[-1].split(";")[0].split(" or ")
     assert spaced.replace(" ", "") == plain
+
+
+def test_an_entity_alone_in_its_text_is_replaced(spark):
+    # All of these are made up for the test.
+    alone = ["ghp_" + "aBcDeFgH" * 4, "sk-" + "QwErTyUi" * 3, "AKIA" + "ABCDEFGHIJKLMNOP",
+             "a1b2c3d4e5f60718" * 2, "+49 30 12 34 56", "a@b.test", "1.2.3.4",
+             "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "Mr Smith", "Госпожа Иванова"]
+    docs = spark.createDataFrame(list(enumerate(f"see {x} there" for x in alone)),
+                                 "doc_id long, text string")
+    for row in surrogates.replace_entities(docs, "test key").collect():
+        assert row["n_entities"] == 1 and alone[row["doc_id"]] not in row["text"]
