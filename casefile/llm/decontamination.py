@@ -113,7 +113,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     """Exact and near occurrences of benchmark windows in every document.
 
     A window is ``width`` consecutive words of an item, or the whole of a shorter item. Returns
-    one row per document: doc_id; n_words; n_hit (words inside any exact occurrence); items
+    one row per document: doc_id; text_hash (xxhash64 of the text); n_words; n_hit (words inside any exact occurrence); items
     (sorted ids, as text, of items that occur exactly); near_items (ids of items with a window
     whose words all lie within ``slop`` words of their places, exact ones included). Null texts
     have no words. Repeated documents get equal rows; repeated items count once; a null item id
@@ -157,7 +157,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
         F.col("doc").alias("of"), (F.col("at") - 1).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return lengths.join(found, F.col("of") == F.col("doc"), "left").select(
-        F.col("of.id").alias("doc_id"), "n_words",
+        F.col("of.id").alias("doc_id"), F.col("of.text").alias("text_hash"), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),
         F.coalesce("near_items", none).alias("near_items"))
@@ -174,7 +174,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without an exact benchmark window, unchanged."""
+    """The documents without an exact benchmark window, unchanged. Other texts under the id of a
+    contaminated one stay, null ids included."""
     found = find_benchmark(docs, read(spark, data_dir, "benchmark"))
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    hit = found.filter("n_hit > 0").select(
+        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"])
+                     & (F.xxhash64(docs["text"]) == hit["hit_text"]), "left_anti")

@@ -70,6 +70,17 @@ def test_benchmark_windows_match_a_scan(spark, docs):
     assert decontamination.find_benchmark(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_only_contaminated_texts_go_not_all_under_their_id(spark, tmp_path):
+    spark.createDataFrame([(11, PHRASE)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    rows = [(None, PHRASE), (None, "clean"), (None, None), (1, f"x {PHRASE}"), (1, "clean too"),
+            (2, PHRASE), (2, PHRASE), (3, "clean")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.drop_contaminated(spark, table, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(
+        map(str, [r for r in rows if PHRASE not in (r[1] or "")]))
+
+
 def test_groups_match_all_pairs(spark):
     texts = [LONG.replace("w1 ", f"v{i} ", i) for i in range(12)] + [None, "", "solo word", LONG]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
