@@ -27,13 +27,16 @@ ENTITIES = {
 }
 ANY_ENTITY = "|".join(f"(?:{p})" for p in ENTITIES.values())
 
-# Invented people: given names by gender and script, and family names by script.
-GIVEN = {("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Karl Leon Max".split(),
-         ("f", "latin"): "Anna Berta Clara Dora Emma Frida Greta Hanna Irma Julia Lena Mia".split(),
-         ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл".split(),
-         ("f", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Ирина Ольга".split()}
-ENDINGS = {"latin": "ford berg mann well ley ton worth stein".split(),
-           "cyrillic": "енко ский ович юк ян ко ец ев".split()}
+# Invented names: syllables by script, then an ending that tells family names and, by gender, given
+# names. Every further attempt adds a syllable, so there are always more names than people.
+SYLLABLES = {"latin": "ba be bi bo da de di do fa fe ga go ha he ka ke ki ko la le li lo ma me mi mo "
+                      "na ne no ra re ro".split(),
+             "cyrillic": "ба бе бо ва ве ви га го да де ди до за зо ка ки ко ла ле ли ло ма ме ми мо "
+                         "на не но ра ре ри ро".split()}
+ENDINGS = {("family", "latin"): "ford berg mann well ley ton worth stein".split(),
+           ("m", "latin"): "n r s l".split(), ("f", "latin"): "na ra sa lia".split(),
+           ("family", "cyrillic"): "енко ский ович юк ян ко ец ев".split(),
+           ("m", "cyrillic"): "н р с л".split(), ("f", "cyrillic"): "на ра са лия".split()}
 FEMALE_TITLE = r"^(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)"
 
 
@@ -61,6 +64,15 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (number % len(values) + 1).cast("int"))
 
 
+def invented_name(role: str, script: str, digest: Column, attempt: Column) -> Column:
+    """A capitalised name of ``attempt`` + 3 syllables and an ending of ``role``."""
+    syllables = F.array(*[F.lit(v) for v in SYLLABLES[script]])
+    stem = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(syllables, (
+        F.conv(F.substring(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
+        % len(SYLLABLES[script]) + 1)))
+    return F.concat(F.initcap(F.array_join(stem, "")), _pick(ENDINGS[role, script], digest, 57))
+
+
 def substitute(form: Column, digest: Column) -> Column:
     """``form`` with every digit, and every letter a-z, replaced by a keyed one; all else stays.
     Digests of the place and its neighbours give the new characters."""
@@ -88,9 +100,8 @@ def replacement(key: str, kind: Column, form: Column, attempt: Column) -> Column
     female, cyrillic = form.rlike(FEMALE_TITLE), form.rlike(r"\p{IsCyrillic}")
 
     def name(gender: str, script: str) -> Column:
-        family = F.concat(_pick(GIVEN["m", script], digest, 1), _pick(ENDINGS[script], digest, 9),
-                          F.when(attempt > 2, _pick(ENDINGS[script], digest, 17)).otherwise(""))
-        given = F.concat(_pick(GIVEN[gender, script], digest, 25), F.lit(" "))
+        family = invented_name("family", script, digest, attempt)
+        given = F.concat(invented_name(gender, script, F.sha2(digest, 256), attempt), F.lit(" "))
         return F.concat(title, F.when(F.size(F.split(form, " ")) > 2, given).otherwise(""), family)
 
     person = F.when(female & cyrillic, name("f", "cyrillic")).when(

@@ -88,3 +88,13 @@ def test_an_entity_alone_in_its_text_is_replaced(spark):
                                  "doc_id long, text string")
     for row in surrogates.replace_entities(docs, "test key").collect():
         assert row["n_entities"] == 1 and alone[row["doc_id"]] not in row["text"]
+
+
+def test_many_people_stay_apart(spark):
+    # Made-up family names of three letters after the first.
+    letters = "abcdefghijklmnop"
+    names = [f"Q{a}{b}{c}" for a in letters for b in letters for c in letters]
+    docs = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)],
+                                 "doc_id long, text string")
+    new = {r["text"] for r in surrogates.replace_entities(docs, "test key").collect()}
+    assert len(new) == len(names) and not new & {f"Mr {n}" for n in names}
