@@ -4,6 +4,9 @@ Every detected entity gets a replacement that depends on a secret key, the entit
 canonical form alone, so one person's address reads the same wherever it occurs and however it is
 written. Replacements keep type, format, letter case, script and the gender of a title. No two
 entities share a replacement, and none is another real entity.
+
+People are found by their titles. Each word of a name has a replacement of its own, which it gets
+in the whole document, so "Mr John Smith", "Mr. Smith", "John Smith" and "Smith" stay one person.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casefile.llm.rows import KEY, row_key, stored
 from casefile.llm.tables import read
+from casefile.llm.text import bind
 
 # One pattern per type; earlier types win where two begin at the same character.
 ENTITIES = {
@@ -21,11 +25,18 @@ ENTITIES = {
               r"(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
-    "person": r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
-              r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    # International; area code in parentheses; 3-3-4 digits; or a leading 0, dates left out.
+    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+             r"|\((?=(?:\D{0,2}\d){9})(?:\d{3}|0\d{1,4})\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+             r"|(?<![\w.,/+-])(?:1[ .-])?(?:\d{3}[ .-]\d{3}[.-]|[2-9]\d\d [2-9]\d\d )\d{4}(?!\d)"
+             r"|(?<![\w.,/+-])(?=0(?:[ /.-]?\d){8})(?!\d\d[ /.-]\d\d[ /.-]\d{4})"
+             r"0\d{1,4}[ /.-]\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in ENTITIES.values())
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+PERSON = (r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
+          f"{NAME}(?: {NAME})?")
+NOT_PERSON = "|".join(f"(?:{p})" for p in ENTITIES.values())
+ANY_ENTITY = f"{NOT_PERSON}|{PERSON}"
 
 # Invented names: syllables by script, then an ending that tells family names and, by gender, given
 # names. Every further attempt adds a syllable, so there are always more names than people.
@@ -37,6 +48,7 @@ ENDINGS = {("family", "latin"): "ford berg mann well ley ton worth stein".split(
            ("m", "latin"): "n r s l".split(), ("f", "latin"): "na ra sa lia".split(),
            ("family", "cyrillic"): "енко ский ович юк ян ко ец ев".split(),
            ("m", "cyrillic"): "н р с л".split(), ("f", "cyrillic"): "на ра са лия".split()}
+NAME_KINDS = ("family", "f", "m")
 FEMALE_TITLE = r"^(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)"
 
 
@@ -51,8 +63,30 @@ def entity_type(mention: Column) -> Column:
 
 def canonical(kind: Column, mention: Column) -> Column:
     """One form for all spellings of an entity: digits of numbers, lower case otherwise."""
-    return F.when(kind.isin("card", "phone"), F.regexp_replace(mention, r"\D", "")).when(
-        kind == "person", mention).otherwise(F.lower(mention))
+    return F.when(kind.isin("card", "phone"), F.regexp_replace(mention, r"\D", "")).otherwise(
+        F.lower(mention))
+
+
+def names_of(people: Column) -> dict[str, Column]:
+    """Lower-case words of the titled names ``people`` by kind: family names, and given names of
+    women and men."""
+    def given(female: bool) -> Column:
+        named = F.filter(people, lambda p: (F.size(F.split(p, " ")) > 2)
+                         & (p.rlike(FEMALE_TITLE) == F.lit(female)))
+        return F.array_distinct(F.transform(named, lambda p: F.lower(F.split(p, " ")[1])))
+
+    family = F.transform(people, lambda p: F.lower(F.substring_index(p, " ", -1)))
+    return {"family": F.array_distinct(family), "f": given(True), "m": given(False)}
+
+
+def mention_pattern(people: Column) -> Column:
+    """Pattern of a document's entities, where each word of the names in ``people`` is one."""
+    spelled = F.flatten(F.transform(people, lambda p: F.slice(F.split(p, " "), 2, 2)))
+    # Descending order puts a double name before its first half.
+    either = F.sort_array(F.array_distinct(F.concat(
+        spelled, F.transform(spelled, lambda w: F.upper(w)))), asc=False)
+    return F.when(F.size(people) == 0, NOT_PERSON).otherwise(F.concat(
+        F.lit(NOT_PERSON + r"|(?<!\p{L})(?:"), F.array_join(either, "|"), F.lit(r")(?!\p{L})")))
 
 
 def _digest(key: str, attempt: Column, *parts: Column) -> Column:
@@ -65,12 +99,12 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
 
 
 def invented_name(role: str, script: str, digest: Column, attempt: Column) -> Column:
-    """A capitalised name of ``attempt`` + 3 syllables and an ending of ``role``."""
+    """A lower-case name of ``attempt`` + 3 syllables and an ending of ``role``."""
     syllables = F.array(*[F.lit(v) for v in SYLLABLES[script]])
     stem = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(syllables, (
         F.conv(F.substring(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
         % len(SYLLABLES[script]) + 1)))
-    return F.concat(F.initcap(F.array_join(stem, "")), _pick(ENDINGS[role, script], digest, 57))
+    return F.concat(F.array_join(stem, ""), _pick(ENDINGS[role, script], digest, 57))
 
 
 def substitute(form: Column, digest: Column) -> Column:
@@ -96,32 +130,27 @@ def replacement(key: str, kind: Column, form: Column, attempt: Column) -> Column
     hexadecimal = F.when(form.rlike("^[0-9a-f]+$"), F.substring(
         F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(form))).otherwise(
         substitute(form, digest))
-    title = F.regexp_extract(form, r"^(\S+ )", 1)
-    female, cyrillic = form.rlike(FEMALE_TITLE), form.rlike(r"\p{IsCyrillic}")
-
-    def name(gender: str, script: str) -> Column:
-        family = invented_name("family", script, digest, attempt)
-        given = F.concat(invented_name(gender, script, F.sha2(digest, 256), attempt), F.lit(" "))
-        return F.concat(title, F.when(F.size(F.split(form, " ")) > 2, given).otherwise(""), family)
-
-    person = F.when(female & cyrillic, name("f", "cyrillic")).when(
-        cyrillic, name("m", "cyrillic")).when(female, name("f", "latin")).otherwise(
-        name("m", "latin"))
+    name = F.lit(None).cast("string")
+    for role, script in ENDINGS:
+        written = form.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
+        name = F.when((kind == role) & written,
+                      invented_name(role, script, digest, attempt)).otherwise(name)
     return (F.when(kind == "ip", address).when(kind == "email", email)
-            .when(kind == "secret", hexadecimal).when(kind == "person", person)
+            .when(kind == "secret", hexadecimal).when(kind.isin(*NAME_KINDS), name)
             .otherwise(substitute(form, digest)))
 
 
 def in_format(kind: Column, mention: Column, new: Column) -> Column:
-    """The canonical replacement written as the mention is: digits fall into its punctuation, and
-    an upper-case mention stays upper-case."""
+    """The canonical replacement written as the mention is: digits fall into its punctuation, names
+    are capitalised, and an upper-case mention stays upper-case."""
     filled = F.aggregate(F.split(mention, ""), F.struct(
         F.lit("").alias("text"), F.lit(1).alias("at")), lambda s, c: F.when(
         c.rlike("[0-9]"), F.struct(F.concat(s["text"], F.substring(new, s["at"], F.lit(1)))
                                    .alias("text"), (s["at"] + 1).alias("at"))).otherwise(
         F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at"))), lambda s: s["text"])
     return F.when(kind.isin("card", "phone"), filled).when(
-        (mention == F.upper(mention)) & mention.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+        (mention == F.upper(mention)) & mention.rlike(r"\p{Lu}"), F.upper(new)).when(
+        kind.isin(*NAME_KINDS), F.initcap(new)).otherwise(new)
 
 
 def choose_surrogates(entities: DataFrame, key: str, max_attempts: int = 20) -> DataFrame:
@@ -156,23 +185,41 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select("doc_id", "text")
     text = F.col("text")
     holds = F.coalesce(text.rlike(ANY_ENTITY), F.lit(False))
-    held = stored(docs.filter(holds).select("*", *row_key(docs, "doc_id"), F.regexp_extract_all(
-        text, F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("found")), "held")
+    people = F.col("people")
+    held = stored(
+        docs.filter(holds).select("*", *row_key(docs, "doc_id"), F.regexp_extract_all(
+            text, F.lit(f"({PERSON})"), F.lit(1)).alias("people"))
+        .select("doc_id", "text", *KEY, mention_pattern(people).alias("pattern"),
+                *[words.alias(kind) for kind, words in names_of(people).items()])
+        .withColumn("found", F.regexp_extract_all(
+            text, F.concat(F.lit("("), "pattern", F.lit(")")), F.lit(1))), "held")
+    mention = F.col("mention")
+    name_kind = F.coalesce(*[F.when(F.array_contains(kind, F.lower(mention)), kind)
+                             for kind in NAME_KINDS])
     mentions = stored(
-        held.select(*KEY, "found").distinct()
-        .select(*KEY, F.posexplode("found").alias("at", "mention"))
-        .withColumn("kind", F.coalesce(entity_type(F.col("mention")), F.lit("secret")))
-        .withColumn("form", canonical(F.col("kind"), F.col("mention"))), "mentions")
+        held.select(*KEY, "found", *NAME_KINDS).distinct()
+        .select(*KEY, *NAME_KINDS, F.posexplode("found").alias("at", "mention"))
+        .select(*KEY, "at", "mention", F.coalesce(
+            name_kind, entity_type(mention), F.lit("secret")).alias("kind"))
+        .withColumn("form", canonical(F.col("kind"), mention)), "mentions")
     chosen = choose_surrogates(mentions.select("kind", "form").distinct(), key)
     new = mentions.join(chosen, ["kind", "form"]).groupBy(*KEY).agg(F.sort_array(F.collect_list(
-        F.struct("at", in_format(F.col("kind"), F.col("mention"), F.col("surrogate"))
-                 .alias("new")))).alias("new"))
-    # Text between entities and their replacements alternate, so nothing is replaced twice.
-    between = F.split(text, ANY_ENTITY)
-    rebuilt = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(
-        a, F.coalesce(b, F.lit("")))), "")
+        F.struct("at", in_format(F.col("kind"), mention, F.col("surrogate")).alias("new"),
+                 F.col("kind").isin(*NAME_KINDS).alias("name")))).alias("new"))
+
+    def rebuilt(between: Column) -> Column:
+        """Text between entities and their replacements alternate, so nothing is replaced twice.
+        Names with a space between them are one mention."""
+        together = F.filter(F.transform("new", lambda x, i: x["name"] & F.coalesce(
+            F.get("new", i - 1)["name"], F.lit(False)) & (F.get(between, i) == " ")), lambda x: x)
+        return F.struct(
+            F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(
+                a, F.coalesce(b, F.lit("")))), "").alias("text"),
+            (F.size("new") - F.size(together)).cast("long").alias("n_entities"))
+
     replaced = held.join(new, KEY).select(
-        "doc_id", rebuilt.alias("text"), F.size("new").cast("long").alias("n_entities"))
+        "doc_id", bind(F.split(text, F.col("pattern")), rebuilt).alias("r")).select(
+        "doc_id", "r.text", "r.n_entities")
     return docs.filter(~holds).withColumn("n_entities", F.lit(0).cast("long")).union(replaced)
 
 

@@ -98,3 +98,20 @@ def test_many_people_stay_apart(spark):
                                  "doc_id long, text string")
     new = {r["text"] for r in surrogates.replace_entities(docs, "test key").collect()}
     assert len(new) == len(names) and not new & {f"Mr {n}" for n in names}
+
+
+def test_a_person_stays_one_however_named(spark):
+    # The people and numbers are made up for the test.
+    docs = spark.createDataFrame([
+        (1, "Mr John Smith-Lee, Mr. Smith-Lee, John Smith-Lee, SMITH-LEE, Smith-Lee's"),
+        (2, "Smith-Lee"), (3, "(555) 123-4567, 555-123-4567, 030 1234567, 01-02-2020 12:30")],
+        "doc_id long, text string")
+    new = {r["doc_id"]: r for r in surrogates.replace_entities(docs, "test key").collect()}
+    title, given, family = new[1]["text"].split(", ")[0].split(" ")
+    assert {"John", "Smith-Lee"}.isdisjoint((given, family)) and new[1]["n_entities"] == 5
+    assert new[1]["text"] == (f"{title} {given} {family}, Mr. {family}, {given} {family}, "
+                              f"{family.upper()}, {family}'s")
+    assert new[2]["text"] == "Smith-Lee"
+    first, second, third, date = new[3]["text"].split(", ")
+    assert first.replace("(", "").replace(") ", "-") == second != "555-123-4567"
+    assert third != "030 1234567" and date == "01-02-2020 12:30"
