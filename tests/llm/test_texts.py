@@ -63,6 +63,24 @@ def test_files_inherit_from_the_nearest_license(spark):
     assert found["a/own.py"] == ("GPL-3.0", None) and found[None] == (None, None)
 
 
+def test_full_texts_headers_and_identifiers_are_found(spark):
+    # Real license texts; the copyright lines and code around them are made up for the test.
+    full = {n: (licenses.TEXTS / f"{n}.txt").read_text() for n in (
+        "MIT", "BSD-3-Clause", "BSD-2-Clause", "Apache-2.0", "GPL-2.0")}
+    rows = [(f"{n}/LICENSE", f"Copyright (c) 2020 A. Body\n\n{t}") for n, t in full.items()]
+    rows += [(f"{n}/x.py", "code") for n in full]
+    rows += [("MPL-2.0.c", f"/*\n{licenses.HEADERS['MPL-2.0']}\n*/\nint x;"),
+             ("MIT.py", "# SPDX-License-Identifier: MIT\ncode"),
+             ("Apache-2.0.txt", f"{'some long body ' * 90}Licensed under the Apache License, "
+                                f"Version 2.0 {'and more of it ' * 90}"), ("None", "code")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string"),
+                                   licenses.known_templates(spark)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        expected = row["path"].split("/")[0].removesuffix(".py").removesuffix(".c")
+        assert str(row["license"]) == expected.removesuffix(".txt"), row
+
+
 def test_surrogates_keep_type_and_identity(spark):
     text = ("Write to Ann.Lee@mail.test or ann.lee@mail.test, +1 (555) 555-0100, 9.8.7.6, "
             "4111 1111 1111 1111 or 4111111111111111; ask Frau Anna Schmidt. Room 12.")
