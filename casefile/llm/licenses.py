@@ -99,7 +99,7 @@ def passages(name: Column, text: Column) -> Column:
 
 
 def match_templates(notices: DataFrame, templates: DataFrame, least: float) -> DataFrame:
-    """(notice, license, cosine): the template nearest to each distinct notice, if any reaches
+    """(id, license, cosine): the template nearest to each of the ``notices`` (id, notice), if any reaches
     ``least``. Equal cosines go to the first identifier."""
     def weights(rows: DataFrame, key: str, idf: DataFrame) -> DataFrame:
         counted = rows.groupBy(key, "term").agg((1 + F.log(F.count(F.lit(1)))).alias("tf"))
@@ -108,7 +108,7 @@ def match_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
         return weighed.join(norms, key).select(key, "term", (F.col("w") / F.col("norm")).alias("w"))
 
     templates = templates.withColumn("license", F.struct("license", F.xxhash64("notice").alias("text")))
-    in_notices = notices.select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    in_notices = notices.select("id", F.explode(_terms(F.col("notice"))).alias("term"))
     in_templates = templates.select("license", F.explode(_terms(F.col("notice"))).alias("term"))
     total = templates.count()
     seen = in_templates.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n"))
@@ -117,12 +117,12 @@ def match_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
         seen, "term", "left").select("term", F.log(
             1 + total / F.greatest(F.coalesce("n", F.lit(1)), F.lit(1))).alias("idf"))
     of_templates = weights(in_templates, "license", idf).withColumnRenamed("w", "v")
-    cosines = weights(in_notices, "notice", idf).join(of_templates, "term").groupBy(
-        "notice", "license").agg(F.round(F.sum(F.col("w") * F.col("v")), 6).alias("cosine"))
+    cosines = weights(in_notices, "id", idf).join(of_templates, "term").groupBy(
+        "id", "license").agg(F.round(F.sum(F.col("w") * F.col("v")), 6).alias("cosine"))
     best = F.max(F.struct("cosine", F.transform(
         F.split("license.license", ""), lambda c: -F.ascii(c)).alias("first"), "license"))
-    return cosines.filter(F.col("cosine") >= least).groupBy("notice").agg(
-        best.alias("best")).select("notice", "best.license.license", "best.cosine")
+    return cosines.filter(F.col("cosine") >= least).groupBy("id").agg(
+        best.alias("best")).select("id", "best.license.license", "best.cosine")
 
 
 def directories_above(path: Column) -> Column:
@@ -146,14 +146,20 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     scanned = stored(files.select("path", F.regexp_extract(text, SPDX, 1).alias("spdx"),
                                   passages(name, text).alias("passages")), "notices")
     key = F.xxhash64("passages")
-    each = scanned.filter(F.size("passages") > 0).select("passages").distinct().select(
-        key.alias("of_passages"), F.explode("passages").alias("p")).select("of_passages", "p.*")
+    some = scanned.filter(F.size("passages") > 0)
+    # Each text moves once, to meet its copies; from there on its hash stands for it.
+    notices = stored(some.select(F.explode("passages").alias("p")).select(
+        F.xxhash64("p").alias("id"), "p.*").dropDuplicates(["id"]), "passages")
     matched = [match_templates(
-        each.filter(F.col("whole") == whole).select("notice").distinct(),
-        templates.filter(F.col("whole") == whole), least).withColumn("whole", F.lit(whole))
+        notices.filter(F.col("whole") == whole), templates.filter(F.col("whole") == whole),
+        least).withColumn("whole", F.lit(whole))
         for whole, least in ((True, MIN_TEXT_COSINE), (False, MIN_COSINE))]
-    matches = stored(each.join(matched[0].unionByName(matched[1]), ["whole", "notice"]).groupBy(
-        "of_passages").agg(F.max(F.struct("whole", "cosine", "license")).alias("best")).select(
+    found = stored(matched[0].unionByName(matched[1]), "found")
+    each = some.select(key.alias("of_passages"), F.transform(
+        "passages", lambda p: F.xxhash64(p)).alias("ids")).distinct().select(
+        "of_passages", F.explode("ids").alias("id"))
+    matches = stored(each.join(small(found, found.count()), "id").groupBy("of_passages").agg(
+        F.max(F.struct("whole", "cosine", "license")).alias("best")).select(
         "of_passages", "best.license", "best.cosine"), "matches")
     # Most files share a few notices or have none, so the matches go to the files.
     declared = F.col("spdx") != ""
