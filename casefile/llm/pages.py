@@ -8,6 +8,7 @@ decision tree trained on a small labelled table decides which blocks are the art
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,6 +23,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "label mark q rp rt ruby s samp small span strike strong sub sup td th time tt "
                    "u var wbr".split())
 UNSEEN = frozenset("head title script style noscript template iframe object svg canvas".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 FURNITURE = frozenset("nav header footer aside form button select textarea dialog".split())
 ARTICLE = frozenset(("article", "main"))
 
@@ -31,6 +33,8 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
     "notice popup promo promoted promotion recommended related search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Words before them say what a page has or lacks, as in has-sidebar.
+MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 # A tag that the end of a cut page leaves open.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -87,16 +91,18 @@ def classify(tree: tuple | int, features: tuple) -> int:
 
 
 class BlockParser(HTMLParser):
-    """Cuts a page into blocks: (text, words, words in links, furniture, article)."""
+    """Cuts a page into blocks: (text, words, words in links, enclosing kinds from inside out)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self.open: list[tuple[str, str]] = []  # tag and what it begins: see _kind
+        self.open: list[tuple[str, str | int]] = []  # tag and what it begins: see _kind
+        self.named = 0
         self.pieces: list[str] = []
         self.linked = 0
 
-    def _kind(self, tag: str, attributes: list) -> str:
+    def _kind(self, tag: str, attributes: list) -> str | int:
+        """What an element begins; a number of its own if only its names speak of furniture."""
         if tag in UNSEEN:
             return "unseen"
         if tag in ARTICLE:
@@ -105,32 +111,40 @@ class BlockParser(HTMLParser):
         if tag in FURNITURE and not (inside and tag == "header"):
             return "furniture"
         names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
-        if names and FURNITURE_WORDS & {w.lower() for w in NAME_PART.findall(names)}:
-            return "furniture"
+        if names and tag not in ("html", "body") and FURNITURE_WORDS & {
+                w.lower() for w in NAME_PART.findall(MODIFIER.sub("", names))}:
+            self.named += 1
+            return self.named
         if any(k == "hidden" for k, _ in attributes):
             return "furniture"
         return "link" if tag == "a" else ""
 
-    def _place(self) -> str:
+    def _place(self) -> str | int:
         """The innermost enclosing kind, links aside."""
         return next((kind for _, kind in reversed(self.open) if kind and kind != "link"), "")
 
     def flush(self) -> None:
         words = "".join(self.pieces).split()
         if words:
-            place = self._place()
-            self.blocks.append((" ".join(words), len(words), self.linked,
-                                int(place == "furniture"), int(place == "article")))
+            self.blocks.append((" ".join(words), len(words), self.linked, [
+                kind for _, kind in reversed(self.open) if kind and kind != "link"]))
         self.pieces, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        """Anything that cannot stand in a head ends one that is still open."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.flush()
         elif tag in ("br", "td", "th"):
             self.pieces.append(" ")
         if tag not in VOID:
             kind = self._kind(tag, attrs)
-            if kind == "furniture" and tag in INLINE:
+            if (kind == "furniture" or isinstance(kind, int)) and tag in INLINE:
                 self.flush()
             self.open.append((tag, kind))
 
@@ -140,18 +154,32 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         ends = [] if at is None else self.open[at:]
-        if tag not in INLINE or any(kind == "furniture" for _, kind in ends):
+        if tag not in INLINE or any(
+                kind == "furniture" or isinstance(kind, int) for _, kind in ends):
             self.flush()
         if at is not None and (tag not in INLINE or all(t in INLINE for t, _ in ends)):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self._place() != "unseen":
             self.pieces.append(data)
             if any(kind == "link" for _, kind in self.open):
                 self.linked += len(data.split())
 
 
+def wrappers(blocks: list[tuple]) -> set[int]:
+    """Elements named like furniture that hold most of the unlinked words of a page without an
+    article element: they wrap the article."""
+    if any("article" in kinds for *_, kinds in blocks):
+        return set()
+    held: Counter = Counter()
+    for _, words, linked, kinds in blocks:
+        held.update({kind: max(0, words - linked) for kind in {"", *kinds}})
+    return {kind for kind, n in held.items() if isinstance(kind, int) and 2 * n > held[""]}
+
+
 def main_text(page: str | None, tree: tuple | int) -> str:
     """The article's blocks in page order, one per line."""
     parser = BlockParser()
@@ -159,11 +187,14 @@ def main_text(page: str | None, tree: tuple | int) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    sizes = [(0, 0.0), *[(words, min(1.0, linked / words)) for _, words, linked, _, _ in blocks],
+    sizes = [(0, 0.0), *[(words, min(1.0, linked / words)) for _, words, linked, _ in blocks],
              (0, 0.0)]
+    around = wrappers(blocks)
+    places = [next((kind for kind in kinds if kind not in around), "") for *_, kinds in blocks]
     return "\n".join(
-        text for i, (text, _, _, furniture, article) in enumerate(blocks)
-        if classify(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], furniture, article)))
+        block[0] for i, (block, place) in enumerate(zip(blocks, places)) if classify(tree, (
+            *sizes[i + 1], *sizes[i], *sizes[i + 2],
+            int(place == "furniture" or isinstance(place, int)), int(place == "article"))))
 
 
 def extract_text(page: Column) -> Column:

@@ -36,6 +36,15 @@ def test_main_text_leaves_page_furniture_out():
     assert pages.main_text(None, tree) == pages.main_text("<p", tree) == ""
 
 
+def test_articles_survive_open_heads_and_wrappers_named_like_furniture():
+    tree = pages.train_tree(pages.LABELLED_BLOCKS)
+    text = " ".join(["word"] * 40)
+    for start in ("<head><title>t</title><body>", "<head><title>t</title>", "<body class='has-sidebar'>",
+                  "<div class='content no-menu'>", "<div class='page sidebar'>"):
+        page = f"{start}<p>{text}</p><p>{text}</p><div class='menu'><a>Home</a></div>"
+        assert pages.main_text(page, tree) == f"{text}\n{text}", start
+
+
 def test_languages_by_held_out_accuracy(spark):
     known = {"en": "the house and the garden of that man were with this river ",
              "de": "das haus und der garten von dem mann waren nicht mit einem fluss "}
