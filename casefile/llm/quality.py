@@ -181,15 +181,16 @@ def verdict(rules: list[tuple[Condition, ...]], features: dict[str, Column]) ->
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Rates of labelled documents and whether they fail the base checks: all of them, or
-    ``max_labelled`` spread by hash."""
+    ``max_labelled`` spread by hash. A repeated id gives one row, that of its least statistics."""
     chosen = (labels.filter("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # At most max_labelled pairs of numbers are broadcast.
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return joined.select("doc_id", "quality", bind(text_statistics(F.col("text")), lambda s: F.struct(
+    measured = joined.select("doc_id", "quality", bind(text_statistics(F.col("text")), lambda s: F.struct(
         fails_base(s).alias("base_failed"),
         F.struct(*[c.alias(n) for n, c in rates(s).items()]).alias("rates"))).alias("s"))
+    return measured.groupBy("doc_id", "quality").agg(F.min("s").alias("s"))
 
 
 def fit(docs: DataFrame, labels: DataFrame,

@@ -57,6 +57,13 @@ def test_rules_separate_labelled_rows_and_survive_empty_tables(spark, docs):
     assert quality.fit(docs.limit(0), labels) == []
 
 
+def test_a_repeated_id_gives_one_labelled_row(spark):
+    table = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    assert quality.labelled_sample(table, labels, 2).count() == 2
+
+
 def test_benchmark_windows_match_a_scan(spark, docs):
     items = [(11, PHRASE), (11, PHRASE), (12, "KAPPA"), (13, None), (14, "never seen words here")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
