@@ -284,17 +284,39 @@ def _tiled(members: DataFrame, groups: DataFrame, percent: int,
                                                 F.col("first.print").alias("v"))
 
 
+def _named(links: DataFrame) -> DataFrame:
+    """(node, root) of every node of ``links`` (u, v), roots included."""
+    roots = connect(links)
+    return roots.union(roots.select("root", "root")).distinct()
+
+
 def similar_links(sets: DataFrame, percent: int, tile: int = TILE_ROWS) -> DataFrame:
     """Links (u, v) between the prints of ``comparable_sets`` whose connected groups are those of
-    all pairs with a Jaccard similarity of at least ``percent``."""
-    members = sets.select(F.explode("keys").alias("key"), "print", "size", "shingles")
-    groups = stored(sets.select(F.explode("keys").alias("key")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("members")).filter("members > 1"), "groups")
-    usual = members.join(groups.filter(F.col("members") <= tile), "key").drop("members")
+    all pairs with a Jaccard similarity of at least ``percent``.
+
+    Groups that overlap are compared as one, so each set travels once. Where that makes more than
+    ``tile`` members, the groups stay apart.
+    """
+    members = sets.select(F.explode("keys").alias("key"), "print")
+    groups = stored(members.groupBy("key").agg(
+        F.min("print").alias("lowest"), F.count(F.lit(1)).alias("members")).filter("members > 1"),
+        "groups")
+    by_key = members.join(small(groups, groups.count()), "key")
+    clumps = _named(by_key.select(F.col("print").alias("u"), F.col("lowest").alias("v")))
+    sizes = clumps.groupBy("root").agg(F.count(F.lit(1)).alias("together"))
+    clumps = stored(clumps.join(sizes, "root"), "clumps")
+    placed = sets.join(small(clumps, clumps.count()), F.col("print") == F.col("node"))
+    usual = placed.filter(F.col("together") <= tile).select(
+        F.col("root").alias("key"), "print", "size", "shingles")
     through_first = None
-    if (groups.agg(F.max("members")).first()[0] or 0) > tile:
-        cells, through_first = _tiled(members, groups, percent, tile)
-        usual = usual.union(cells)
+    if (clumps.agg(F.max("together")).first()[0] or 0) > tile:
+        apart = placed.filter(F.col("together") > tile).select(
+            F.explode("keys").alias("key"), "print", "size", "shingles")
+        usual = usual.union(apart.join(groups.filter(F.col("members") <= tile), "key").select(
+            *usual.columns))
+        if groups.agg(F.max("members")).first()[0] > tile:
+            cells, through_first = _tiled(apart, groups.drop("lowest"), percent, tile)
+            usual = usual.union(cells)
 
     def link(frame: pd.DataFrame) -> list[tuple[int, int]]:
         links = []
@@ -334,8 +356,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     measured = stored(docs.select(docs[id_col].alias("id"), fingerprints(
         docs[text], shingle_words).alias("f")).select("id", "f.*"), "shingle-counts")
     sets = stored(comparable_sets(docs, shingle_words, percent, text), "shingle-sets")
-    roots = connect(similar_links(sets, percent))
-    roots = roots.union(roots.select("root", "root")).distinct()
+    roots = _named(similar_links(sets, percent))
     texts = measured.filter("n_shingles > 0").groupBy("print").agg(
         F.min("id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
     grouped = texts.join(roots, texts["print"] == roots["node"], "left").filter(
