@@ -1,22 +1,19 @@
-"""Classifier presets (MLlib) and scoring.
+"""Classifier presets and scoring.
 
-The five compared classifiers are MLlib estimators. The two boosting presets
-named after native boosting libraries keep those libraries' budgets (trees,
-depth or leaves, learning rate, rows per leaf) but run MLlib's first-order,
-depth-wise gradient boosting, so their scores are not those libraries'.
+Boosted models are grown by ``boosting``, the linear model by ``logistic``; the forest is MLlib's.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casefile.operators.features import ID
+from casefile.operators.trees import Growth
 
 SEED = 42
 
@@ -32,39 +29,22 @@ FOREST_DEPTH = 12
 THRESHOLD = 0.5
 
 
-def needs_scaling(name: str) -> bool:
-    """Only the linear model reads standardised numeric features."""
-    return name == LOGREG
-
-
-# Convergence tolerance of every logistic fit.
-LOGISTIC_TOL = 1e-9
-
-
-def classifier(name: str, n_train: int, seed: int = SEED, forest_depth: int = FOREST_DEPTH,
-               features: str = "features", label: str = "label"):
-    """Unfitted estimator of one compared classifier."""
-    common = dict(featuresCol=features, labelCol=label)
-    if name == LOGREG:
-        # 0.5|w|^2 + sum of log-losses equals MLlib's mean loss + regParam/2 |w|^2
-        # when regParam = 1 / n; the intercept is not penalised.
-        return LogisticRegression(regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                                  standardization=False, fitIntercept=True, maxIter=2000,
-                                  tol=LOGISTIC_TOL, maxBlockSizeInMB=1.0, **common)
-    if name == FOREST:
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt",
-                                      impurity="gini", bootstrap=True, maxDepth=forest_depth,
-                                      maxBins=32, seed=seed, **common)
-    if name == BOOSTED:
-        return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=seed, **common)
-    if name == BOOSTED_DEEP:
-        return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, maxBins=256, seed=seed,
-                             **common)
-    if name == BOOSTED_COMPACT:
-        # At most 31 leaves: depth 4 gives up to 16, depth 5 could give 32.
-        return GBTClassifier(maxIter=100, maxDepth=4, stepSize=0.1, minInstancesPerNode=20,
-                             maxBins=255, seed=seed, **common)
-    raise ValueError(f"unknown classifier {name!r}; expected one of {MODEL_NAMES}")
+# Without a penalty on leaf values, this much curvature keeps them finite.
+FREE = dict(l2=0.0, least_curvature=1e-3)
+
+GROWTH = {
+    BOOSTED: Growth(trees=100, depth=3, rate=0.1, **FREE),
+    BOOSTED_DEEP: Growth(trees=100, depth=6, rate=0.3),
+    BOOSTED_COMPACT: Growth(trees=100, depth=None, leaves=31, least_rows=20, rate=0.1, **FREE),
+}
+
+
+def forest(seed: int = SEED, depth: int = FOREST_DEPTH, features: str = "features",
+           label: str = "label") -> RandomForestClassifier:
+    """Unfitted random forest."""
+    return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini",
+                                  bootstrap=True, maxDepth=depth, maxBins=32, seed=seed,
+                                  featuresCol=features, labelCol=label)
 
 
 @dataclass(frozen=True)
@@ -86,25 +66,9 @@ class BoostingSettings:
                 "max_depth": int(self.max_depth), "n_estimators": int(self.n_estimators),
                 "subsample": float(self.subsample)}
 
-
-def weighted_booster(settings: BoostingSettings, n_train: int, seed: int = SEED,
-                     features: str = "features", label: str = "label",
-                     weight: str = "weight") -> GBTClassifier:
-    """Boosted trees with per-row weights. ``gamma`` (a minimum loss reduction
-    summed over rows) becomes MLlib's per-row minimum information gain
-    gamma / n_train."""
-    return GBTClassifier(featuresCol=features, labelCol=label, weightCol=weight,
-                         maxIter=int(settings.n_estimators), maxDepth=int(settings.max_depth),
-                         minInfoGain=float(settings.gamma) / max(n_train, 1),
-                         subsamplingRate=float(settings.subsample),
-                         stepSize=float(settings.learning_rate), maxBins=256, seed=seed)
-
-
-def with_class_weight(df: DataFrame, positive_weight, label: str = "label",
-                      weight: str = "weight") -> DataFrame:
-    """Adds ``weight``: ``positive_weight`` for label 1, 1.0 otherwise."""
-    return df.withColumn(weight, F.when(F.col(label) == 1, F.lit(positive_weight))
-                         .otherwise(F.lit(1.0)).cast("double"))
+    def growth(self) -> Growth:
+        return Growth(int(self.n_estimators), int(self.max_depth), float(self.learning_rate),
+                      float(self.gamma), float(self.subsample))
 
 
 def scores(model, df: DataFrame, keep: tuple[str, ...] = (ID, "label"),

@@ -14,16 +14,16 @@ import hashlib
 import json
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from casefile.operators.boosting import BoostedModel
 from casefile.session import ensure_checkpoint_dir, table_path
 
 COMPLETE = "_COMPLETE"
 
 # Part of every entry key; raised whenever a stored format changes, so
 # entries written in an older format are never read.
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,19 +99,20 @@ def save_table(spark: SparkSession, entry: str, table: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{attempt}/table")
 
 
-def load(spark: SparkSession, entry: str) -> tuple[DataFrame, PipelineModel] | None:
+def load(spark: SparkSession, entry: str) -> tuple[DataFrame, BoostedModel] | None:
     """The stored (table, model) of a complete entry, else None."""
     attempt = complete_attempt(spark, entry)
     if attempt is None:
         return None
-    return spark.read.parquet(f"{attempt}/table"), PipelineModel.load(f"{attempt}/model")
+    return spark.read.parquet(f"{attempt}/table"), BoostedModel.load(
+        spark, f"{attempt}/model")
 
 
 def save(spark: SparkSession, entry: str, table: DataFrame,
-         model: PipelineModel) -> tuple[DataFrame, PipelineModel]:
-    """Store a table and a fitted pipeline in a new attempt, then mark it complete."""
+         model: BoostedModel) -> tuple[DataFrame, BoostedModel]:
+    """Store a table and a fitted model in a new attempt, then mark it complete."""
     attempt = new_attempt(entry)
     table.write.mode("errorifexists").parquet(f"{attempt}/table")
-    model.write().save(f"{attempt}/model")
+    model.save(spark, f"{attempt}/model")
     mark(spark, f"{attempt}/{COMPLETE}")
     return spark.read.parquet(f"{attempt}/table"), model

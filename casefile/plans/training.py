@@ -8,15 +8,17 @@ test rows are only ever scored.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefile.operators import encoding, models, sampling, selection
+from casefile.operators import boosting, encoding, logistic, models, sampling, selection
 from casefile.plans import artifacts, modeling
 from casefile.session import scratch_path
 from casefile.sources import readers
-from casefile.sources.writers import write_csv_report
+from casefile.sources.writers import write_csv_report, write_table
 
 # Seeds of the two search variants: the modular pipeline and the script.
 MODULAR, SCRIPT = "modular", "script"
@@ -61,48 +63,42 @@ def assemble_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.design_entries(train.unionByName(test), train, scaled=False)
 
 
-def _fit_named(name: str, train: DataFrame, seed: int = models.SEED, **kwargs):
-    n_train = train.count()
-    pipe = Pipeline(stages=[encoding.design_pipeline(models.needs_scaling(name)),
-                            models.classifier(name, n_train, seed, **kwargs)])
-    return pipe.fit(train)
-
-
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of L2 logistic regression (C = 1) on the scaled design:
     slot -1 is the intercept, slots 0.. follow the design matrix."""
     train, _ = train_test_rows(spark, data_dir)
-    model = _fit_named(models.LOGREG, train)
-    fitted = model.stages[-1]
-    rows = [(-1, float(fitted.intercept))]
-    rows += [(i, float(c)) for i, c in enumerate(fitted.coefficients.toArray())]
-    return spark.createDataFrame(rows, "slot int, coefficient double")
-
-
-def _held_out_scores(spark: SparkSession, data_dir: str, name: str, **kwargs) -> DataFrame:
-    train, test = train_test_rows(spark, data_dir)
-    return models.scores(_fit_named(name, train, **kwargs), test)
+    fitted = logistic.fit_logistic(train.drop("fold")).agg(F.first("weights").alias("w"))
+    place = fitted.select(F.size("w").alias("n"), F.posexplode("w").alias("slot", "coefficient"))
+    return place.select(F.when(F.col("slot") == F.col("n") - 1, -1).otherwise(F.col("slot"))
+                        .cast("int").alias("slot"), "coefficient")
 
 
 def train_forest(spark: SparkSession, data_dir: str,
                  depth: int = models.FOREST_DEPTH) -> DataFrame:
     """Random forest of 100 trees; held-out scores."""
-    return _held_out_scores(spark, data_dir, models.FOREST, forest_depth=depth)
+    train, test = train_test_rows(spark, data_dir)
+    pipe = Pipeline(stages=[encoding.design_pipeline(scaled=False), models.forest(depth=depth)])
+    return models.scores(pipe.fit(train), test)
+
+
+def _boosted_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    train, test = train_test_rows(spark, data_dir)
+    return boosting.fit_model(train, models.GROWTH[name], seed=models.SEED).scores(test)
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting, 100 trees of depth 3 at rate 0.1; held-out scores."""
-    return _held_out_scores(spark, data_dir, models.BOOSTED)
+    return _boosted_scores(spark, data_dir, models.BOOSTED)
 
 
 def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting preset 'XGBoost': 100 trees of depth 6 at rate 0.3; held-out scores."""
-    return _held_out_scores(spark, data_dir, models.BOOSTED_DEEP)
+    return _boosted_scores(spark, data_dir, models.BOOSTED_DEEP)
 
 
 def train_boosted_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosting preset 'LightGBM': 100 small trees at rate 0.1; held-out scores."""
-    return _held_out_scores(spark, data_dir, models.BOOSTED_COMPACT)
+    """Boosting preset 'LightGBM': 100 trees of up to 31 leaves at rate 0.1; held-out scores."""
+    return _boosted_scores(spark, data_dir, models.BOOSTED_COMPACT)
 
 
 def _positive_weight(train: DataFrame) -> float:
@@ -114,8 +110,7 @@ def train_boosted_weighted(spark: SparkSession, data_dir: str,
                            ) -> DataFrame:
     """Boosting with positives weighted by negatives/positives; held-out scores."""
     train, test = train_test_rows(spark, data_dir)
-    model, _ = selection.fit_final(train, settings, _positive_weight(train))
-    return models.scores(model, test)
+    return boosting.fit_model(train, settings.growth(), _positive_weight(train)).scores(test)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, model: str = models.LOGREG,
@@ -126,17 +121,7 @@ def cross_validate(spark: SparkSession, data_dir: str, model: str = models.LOGRE
     train, _ = train_test_rows(spark, data_dir)
     if subsample is not None:
         train = sampling.stratified_subsample(train.drop("fold"), subsample, seed, folds=k)
-    folds = selection.encode_folds(train, models.needs_scaling(model), k)
-    try:
-        results = selection.cross_validate(
-            folds, lambda n_fit: models.classifier(model, n_fit, seed),
-            selection.default_workers(spark))
-    finally:
-        for fd in folds:
-            fd.release()
-    rows = [(r["fold"], r["n_fit_rows"], r["n_valid_rows"], r["roc_auc"]) for r in results]
-    return spark.createDataFrame(rows, "fold int, n_fit_rows bigint, n_valid_rows bigint, "
-                                       "roc_auc double")
+    return selection.cross_validate(train, model, k, seed)
 
 
 def compare_models(spark: SparkSession, data_dir: str, n: int | None = modeling.COMPARISON_ROWS,
@@ -165,25 +150,65 @@ def sample_candidates(spark: SparkSession, data_dir: str, variant: str = MODULAR
                                      if seed is None else seed)
 
 
-def _search(spark: SparkSession, data_dir: str, variant: str, n: int, k: int):
+# Inputs whose changes invalidate a stored search.
+SEARCH_INPUTS = ("office_actions", "rejections", "citations", "search_space")
+
+
+def logged_fits(binned: boosting.Binned, fits: list[boosting.Fit], log: str) -> DataFrame:
+    """Fitted models of ``fits``, kept in the folder ``log`` as they finish.
+
+    Fits that the log has are not repeated, so a search that was stopped goes on where it ended.
+    Models that grow apart are written in waves of similar cost, all others at once.
+    """
+    spark = binned.blocks.sparkSession
+    read = spark.read.schema(boosting.FITTED)
+    known = {r["number"] for r in read.parquet(log).select("number").distinct().collect()} \
+        if artifacts.exists(spark, log) else set()
+    missing = sorted((f for f in fits if f.number not in known),
+                     key=lambda f: -f.growth.trees * (f.growth.depth or 31))
+    wave = 4 * spark.sparkContext.defaultParallelism \
+        if binned.rows <= boosting.BLOCK_ROWS else len(fits)
+    for i in range(0, len(missing), wave):
+        boosting.fit_models(binned, missing[i:i + wave]).write.mode("append").parquet(log)
+    # A wave that was cut short while it was being written may have left some fits twice.
+    return read.parquet(log).dropDuplicates(["number", "block"])
+
+
+@dataclass
+class Search:
+    """Scores of every fit of a search, its candidates, and what its best model is fitted with."""
+
+    scores: DataFrame
+    candidates: list[tuple[int, models.BoostingSettings]]
+    train: DataFrame
+    positive_weight: float
+
+
+def _search(spark: SparkSession, data_dir: str, variant: str, n: int, k: int) -> Search:
+    """All fits of a search and their scores, stored and reused while the inputs are the same."""
     seed = SEARCH_SEEDS[variant]
     train, _ = train_test_rows(spark, data_dir)
     drawn = sample_candidates(spark, data_dir, variant, n, seed).orderBy("candidate").collect()
     candidates = [(r["candidate"], selection.settings_of(r)) for r in drawn]
     weight = _positive_weight(train)
-    table = selection.random_search(spark, train, candidates, weight, k, seed)
-    return table, dict(candidates), train, weight, seed
-
-
-# Inputs whose changes invalidate a stored search.
-SEARCH_INPUTS = ("office_actions", "rejections", "citations", "search_space")
+    settings = {"variant": variant, "n": n, "k": k, "seed": seed}
+    entry = artifacts.entry_path(spark, "search-scores", data_dir, SEARCH_INPUTS, settings)
+    scores = artifacts.load_table(spark, entry)
+    if scores is None:
+        log = artifacts.entry_path(spark, "search-fits", data_dir, SEARCH_INPUTS, settings)
+        if k != selection.DEFAULT_FOLDS:
+            train = sampling.stratified_subsample(train.drop("fold"), None, seed, folds=k)
+        fitted = logged_fits(boosting.bin_table(train), selection.candidate_fits(
+            train, candidates, weight, k, seed), f"{log}/fits")
+        scores = artifacts.save_table(spark, entry, selection.fit_scores(fitted, k))
+    return Search(scores, candidates, train, weight)
 
 
 def searched_model(spark: SparkSession, data_dir: str, n: int = SEARCH_CANDIDATES,
                    k: int = selection.DEFAULT_FOLDS, variant: str = MODULAR):
     """Search, then refit the best candidate on all training rows.
 
-    Returns (search table, fitted pipeline). The pair is stored and reused by
+    Returns (search table, fitted model). The pair is stored and reused by
     later calls with the same inputs and settings.
     """
     path = artifacts.entry_path(spark, "search", data_dir, SEARCH_INPUTS,
@@ -192,13 +217,35 @@ def searched_model(spark: SparkSession, data_dir: str, n: int = SEARCH_CANDIDATE
     stored = artifacts.load(spark, path)
     if stored is not None:
         return stored
-    table, settings, train, weight, seed = _search(spark, data_dir, variant, n, k)
-    table = table.cache()
-    best = selection.best_row(table)
-    model, _ = selection.fit_final(train, settings[best["candidate"]], weight, seed)
+    search = _search(spark, data_dir, variant, n, k)
+    table = selection.search_table(search.scores, search.candidates)
+    settings = dict(search.candidates)[selection.best_row(table)["candidate"]]
+    model = boosting.fit_model(search.train, settings.growth(), search.positive_weight,
+                               SEARCH_SEEDS[variant])
     return artifacts.save(spark, path, table, model)
 
 
+def search_fit_budget(spark: SparkSession, data_dir: str, n: int = SEARCH_CANDIDATES,
+                      k: int = selection.DEFAULT_FOLDS, log_path: str | None = None) -> DataFrame:
+    """Every fit of the parameter search with its trees, times and metrics on fitted and held-out
+    rows. The rows are also written as a log that the summaries of logged searches can read."""
+    search = _search(spark, data_dir, MODULAR, n, k)
+    params = spark.createDataFrame([(number, selection.params_json(settings))
+                                    for number, settings in search.candidates],
+                                   "candidate int, params string")
+    scores = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("score"))
+                                for m in selection.SEARCH_METRICS]))
+    table = search.scores.join(params, "candidate").select(
+        "candidate", "params", "fold", "side", scores, "n_trees", "fit_seconds", "score_seconds",
+        F.lit(search.train.count()).alias("n_rows"))
+    log = table.drop("n_trees").select(
+        F.unix_timestamp().alias("run_id"), F.lit("search").alias("stage"),
+        F.lit(models.BOOSTED_DEEP).alias("model"), "*", F.current_timestamp().alias("logged_at"))
+    write_table(log, log_path or scratch_path(spark, "search_log"))
+    return table.select("candidate", "params", "fold", "side", "metric", "score", "n_trees",
+                        "fit_seconds", "score_seconds", "n_rows")
+
+
 def search_report(table: DataFrame, path: str, k: int = 50) -> str:
     """Write the best k candidates by mean held-out ROC AUC as CSV with header."""
     top = table.orderBy(F.col("mean_test_roc_auc").desc_nulls_last(), "candidate").limit(k)
@@ -238,4 +285,4 @@ def score_rows(spark: SparkSession, data_dir: str, n: int = SEARCH_CANDIDATES,
     """Held-out applications scored by the refitted best model."""
     _, model = searched_model(spark, data_dir, n, k)
     _, test = train_test_rows(spark, data_dir)
-    return models.scores(model, test)
+    return model.scores(test)

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -68,6 +68,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/casefile/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a new folder under the shared checkpoint folder and read back, so later
+    steps neither recompute it nor depend on the executors that made it."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -29,5 +29,6 @@ def test_the_curve_of_one_class_starts_at_the_origin(spark):
     assert [(r["fpr"], r["tpr"]) for r in points.collect()] == [(0.0, 0.0)]
 
 
-def test_compact_trees_have_at_most_31_leaves(spark):
-    assert 2 ** models.classifier(models.BOOSTED_COMPACT, 100).getMaxDepth() <= 31
+def test_compact_trees_have_at_most_31_leaves_of_20_rows():
+    growth = models.GROWTH[models.BOOSTED_COMPACT]
+    assert (growth.leaves, growth.least_rows) == (31, 20)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casefile.operators import encoding, features, metrics, models, sampling, selection
+from casefile.operators import encoding, features, logistic, metrics, models, sampling, selection
 from casefile.plans import training
 
 
@@ -41,9 +41,9 @@ def test_design_layout(spark, sf0001):
     assert {r.app_id for r in rows} <= {r.app_id for r in train.unionByName(test).collect()}
 
 
-def test_logistic_is_the_optimum(spark, sf0001):
-    coefs = {r.slot: r.coefficient for r in training.train_logistic(spark, sf0001).collect()}
-    train, _ = training.train_test_rows(spark, sf0001)
+def test_logistic_is_the_optimum(spark, sf001):
+    coefs = {r.slot: r.coefficient for r in training.train_logistic(spark, sf001).collect()}
+    train, _ = training.train_test_rows(spark, sf001)
     pipe = encoding.design_pipeline(True).fit(train)
     data = pipe.transform(train).select("features", "label").collect()
     x = np.array([r.features.toArray() for r in data])
@@ -53,7 +53,20 @@ def test_logistic_is_the_optimum(spark, sf0001):
     p = 1.0 / (1.0 + np.exp(-(x @ w + b)))
     grad_w = w + x.T @ (p - y)
     grad_b = np.sum(p - y)
-    assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3
+    # The penalty makes the loss curve by at least 1 in every weight, so no weight is further from
+    # the optimum than the gradient is long.
+    assert np.linalg.norm(np.r_[grad_w, grad_b]) < 1e-9
+    assert len(coefs) == x.shape[1] + 1
+
+
+def test_logistic_on_many_blocks_is_the_same_fit(spark, sf0001):
+    train, _ = training.train_test_rows(spark, sf0001)
+    rare = train.groupBy("art_unit").count().filter("count = 1").select("art_unit")
+    few = train.join(rare, "art_unit", "left_semi").unionByName(train.limit(60))
+    one, many = (logistic.fit_logistic(few, [0], block_rows=n).collect() for n in (10_000, 80))
+    assert len(many) > 1
+    assert np.allclose(one[0].weights, many[0].weights, atol=1e-9)
+    assert sorted(one[0].margin) == pytest.approx(sorted(m for r in many for m in r.margin))
 
 
 def _auc(scored):
@@ -104,7 +117,7 @@ def test_small_search_has_no_fold_leakage(spark, sf0001):
     two_folds = train.withColumn("fold", F.pmod(F.col("fold"), F.lit(2)))
     candidates = [(0, models.BoostingSettings(5, 3, 0.0, 1.0, 0.3)),
                   (1, models.BoostingSettings(5, 2, 0.5, 0.8, 0.1))]
-    table = selection.random_search(spark, two_folds, candidates, 5.0, k=2, workers=2)
+    table = selection.random_search(two_folds, candidates, 5.0, k=2)
     rows = {r.candidate: r for r in table.collect()}
     assert set(rows) == {0, 1}
     assert rows[0].params == ('{"gamma": 0, "learning_rate": 0.3, "max_depth": 3, '
