@@ -55,6 +55,11 @@ def rounded(value: Column) -> Column:
     return F.floor(value / step) * step
 
 
+def feature_value(name: str) -> Column:
+    """A numeric feature as the trees see it; null lies below every number."""
+    return F.coalesce(rounded(F.col(name)), F.lit(float("-inf")))
+
+
 @dataclass
 class Binned:
     """Blocks of a table with its layout and the values behind the bins."""
@@ -71,7 +76,7 @@ def bin_table(frame: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS,
     """Bin ``frame`` (id, label, categories, numeric features and, for cross-validation, fold)."""
     indexer = category_indexer(categories).fit(frame)
     known = frame.agg(F.count(F.lit(1)).alias("rows"), *[
-        F.sort_array(F.collect_set(rounded(F.col(c)))).alias(f"v{i}")
+        F.sort_array(F.collect_set(feature_value(c))).alias(f"v{i}")
         for i, c in enumerate(numeric)]).first()
     vocabularies = [list(labels) for labels in indexer.labelsArray]
     values = [known[f"v{i}"] for i in range(len(numeric))]
@@ -84,7 +89,7 @@ def bin_table(frame: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS,
         F.xxhash64(ID).alias("draw"), F.col("label").cast("int").alias("label"),
         F.coalesce(fold, F.lit(-1)).cast("int").alias("fold"),
         *[F.col(f"{c}__idx").cast("int").alias(f"c{i}") for i, c in enumerate(categories)],
-        *[rounded(F.col(c)).alias(f"n{i}") for i, c in enumerate(numeric)])
+        *[feature_value(c).alias(f"n{i}") for i, c in enumerate(numeric)])
     offsets = layout.starts
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
@@ -296,7 +301,7 @@ class BoostedModel:
         row = F.array(*[F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col(c)),
                                    F.lit(0)).cast("double") if names else F.lit(0.0)
                         for names, c in zip(known, self.categories)],
-                      *[rounded(F.col(c)) for c in self.numeric])
+                      *[feature_value(c) for c in self.numeric])
         levels = F.sequence(F.lit(1), F.lit(max(1, self.depth)))
 
         def placed(own: Column) -> Column:
