@@ -7,10 +7,9 @@ not reliable.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from casefile.llm.rows import small
 from casefile.llm.tables import read
 
 UNKNOWN = "und"
-NO_LETTER = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]+")
 LEVEL = 9
 
 # Bytes encoded at once: pieces keep the dictionary, not the text's own past, in the lead.
@@ -32,15 +32,17 @@ DRAW_SLOTS = 1 << 30
 
 
 def letters(text: str) -> bytes:
-    """Lower-case letters of the whole text with single spaces between words."""
-    return NO_LETTER.sub(" ", text.lower()).strip().encode()
+    """Lower-case letters of the whole text with single spaces between words; nothing for a text
+    without a letter. Marks stay with their letters; other signs, ``½`` and ``²`` too, go."""
+    if not LETTER.search(text):
+        return b""
+    return BETWEEN_WORDS.sub(" ", text.lower()).strip().encode()
 
 
-def fit(docs: DataFrame, docs_per_language: int = 400,
-        chars_per_doc: int = 500) -> dict[str, bytes]:
-    """Dictionary content for each language of ``docs`` (doc_id, text, lang). At most
-    ``docs_per_language`` texts spread by hash give at most ``chars_per_doc`` characters each. The
-    commonest language comes first and wins ties."""
+def fit(docs: DataFrame, docs_per_language: int = 200) -> dict[str, bytes]:
+    """Dictionary content for each language of ``docs`` (doc_id, text, lang): at most
+    ``docs_per_language`` whole texts, spread by hash. The commonest language comes first and wins
+    ties. Rows without a language or a letter teach nothing; an empty table gives no language."""
     counts = docs.filter("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     languages = counts.orderBy(F.desc("rows"), "lang").collect()
     # A share of each language's rows by hash, some of them unusable, goes to the exact draw:
@@ -49,7 +51,7 @@ def fit(docs: DataFrame, docs_per_language: int = 400,
     drawn = docs.select("lang", "doc_id", "text", F.xxhash64("doc_id").alias("draw")).join(
         small(counts, len(languages)), "lang").filter(
         (F.pmod("draw", F.lit(DRAW_SLOTS)) < share) & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "draw", F.substring("text", 1, chars_per_doc).alias("text"))
+        "lang", "draw", "text")
     order = Window.partitionBy("lang").orderBy("draw", "text")
     rows = drawn.withColumn("n", F.row_number().over(order)).filter(
         F.col("n") <= docs_per_language).orderBy("lang", "n").collect()
@@ -61,7 +63,8 @@ def fit(docs: DataFrame, docs_per_language: int = 400,
 
 def identify(text: Column, content: dict[str, bytes]) -> Column:
     """Struct of ``lang`` (``und`` for null and for text without a letter), ``score`` (0 to 1) and
-    ``reliable`` (the runner-up is at least ``MIN_MARGIN`` larger) for every whole text."""
+    ``reliable`` (the runner-up is at least ``MIN_MARGIN`` larger) for every whole text. Without any
+    language in ``content`` every text is ``und``. Repeated rows get the same answer."""
     langs = list(content)
 
     @F.pandas_udf("lang string, score double, reliable boolean")

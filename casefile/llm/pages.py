@@ -24,7 +24,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "u var wbr".split())
 UNSEEN = frozenset("head title script style noscript template iframe object svg canvas".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-FURNITURE = frozenset("nav header footer aside form button select textarea dialog".split())
+FURNITURE = frozenset("nav header footer aside button select textarea dialog".split())
 ARTICLE = frozenset(("article", "main"))
 
 # Words in class, id and role attributes that name page furniture.
@@ -33,6 +33,9 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
     "notice popup promo promoted promotion recommended related search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Those that tell a reader's comment or a teaser from the article, where it is an article element.
+CARD_WORDS = frozenset("ad advert advertisement card comment comments promo promoted recommended "
+                       "related sponsored teaser".split())
 # Words before them say what a page has or lacks, as in has-sidebar.
 MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 # A tag that the end of a cut page leaves open.
@@ -65,6 +68,10 @@ LABELLED_BLOCKS = np.array([
     [15, 0.9, 10, 0.8, 12, 1.0, 0, 0, 0], [30, 0.8, 50, 0.0, 3, 1.0, 0, 0, 0],
     [4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0], [6, 0.2, 4, 0.0, 0, 0.0, 0, 0, 0],
     [5, 0.0, 90, 0.0, 3, 1.0, 0, 0, 0], [3, 0.0, 5, 0.0, 4, 0.5, 0, 0, 0]])
+# Blocks like those that are dropped outside, but inside an article element, belong to it: links and
+# neighbours decide only where the markup does not.
+OUTSIDE = LABELLED_BLOCKS[(LABELLED_BLOCKS[:, -3:] == 0).all(1)]
+LABELLED_BLOCKS = np.vstack([LABELLED_BLOCKS, OUTSIDE + [0, 0, 0, 0, 0, 0, 0, 1, 1]])
 
 
 def train_tree(table: np.ndarray) -> tuple | int:
@@ -102,17 +109,18 @@ class BlockParser(HTMLParser):
         self.linked = 0
 
     def _kind(self, tag: str, attributes: list) -> str | int:
-        """What an element begins; a number of its own if only its names speak of furniture."""
+        """What an element begins; a number of its own if it may be furniture or wrap the page, as
+        forms do and elements named like furniture."""
         if tag in UNSEEN:
             return "unseen"
-        if tag in ARTICLE:
+        names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
+        said = {w.lower() for w in NAME_PART.findall(MODIFIER.sub("", names))} if names else set()
+        if tag in ARTICLE and not said & CARD_WORDS:
             return "article"
         inside = self._place() == "article"
         if tag in FURNITURE and not (inside and tag == "header"):
             return "furniture"
-        names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
-        if names and tag not in ("html", "body") and FURNITURE_WORDS & {
-                w.lower() for w in NAME_PART.findall(MODIFIER.sub("", names))}:
+        if tag == "form" or tag not in ("html", "body") and FURNITURE_WORDS & said or tag in ARTICLE:
             self.named += 1
             return self.named
         if any(k == "hidden" for k, _ in attributes):
@@ -170,16 +178,22 @@ class BlockParser(HTMLParser):
 
 
 def wrappers(blocks: list[tuple]) -> set[int]:
-    """Elements named like furniture that hold most of the unlinked words of a page without an
-    article element: they wrap the article."""
-    if any("article" in kinds for *_, kinds in blocks):
-        return set()
+    """Elements that may be furniture but hold most of the unlinked words of the article elements,
+    or of a page without any: they wrap the article."""
+    articles = [b for b in blocks if "article" in b[3] and "furniture" not in b[3]]
     held: Counter = Counter()
-    for _, words, linked, kinds in blocks:
+    for _, words, linked, kinds in articles or blocks:
         held.update({kind: max(0, words - linked) for kind in {"", *kinds}})
     return {kind for kind, n in held.items() if isinstance(kind, int) and 2 * n > held[""]}
 
 
+def place_of(kinds: list, around: set[int]) -> str:
+    """Whether a block with these enclosing kinds is furniture, part of an article or neither."""
+    if any(kind == "furniture" or isinstance(kind, int) and kind not in around for kind in kinds):
+        return "furniture"
+    return "article" if "article" in kinds else ""
+
+
 def main_text(page: str | None, tree: tuple | int) -> str:
     """The article's blocks in page order, one per line."""
     parser = BlockParser()
@@ -190,15 +204,15 @@ def main_text(page: str | None, tree: tuple | int) -> str:
     sizes = [(0, 0.0), *[(words, min(1.0, linked / words)) for _, words, linked, _ in blocks],
              (0, 0.0)]
     around = wrappers(blocks)
-    places = [next((kind for kind in kinds if kind not in around), "") for *_, kinds in blocks]
+    places = [place_of(kinds, around) for *_, kinds in blocks]
     return "\n".join(
         block[0] for i, (block, place) in enumerate(zip(blocks, places)) if classify(tree, (
             *sizes[i + 1], *sizes[i], *sizes[i + 2],
-            int(place == "furniture" or isinstance(place, int)), int(place == "article"))))
+            int(place == "furniture"), int(place == "article"))))
 
 
 def extract_text(page: Column) -> Column:
-    """Main text of every page; null and empty pages give an empty text."""
+    """Main text of every page; null and empty pages give an empty text, repeated pages the same."""
     tree = train_tree(LABELLED_BLOCKS)
 
     @F.pandas_udf("string")

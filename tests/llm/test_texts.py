@@ -4,6 +4,8 @@ personal data here are made up for the tests."""
 from hypothesis import given
 from hypothesis import strategies as st
 
+import pytest
+
 from casefile.llm import chat, language, licenses, pages, surrogates
 
 PIECES = st.lists(st.sampled_from(
@@ -45,6 +47,43 @@ def test_articles_survive_open_heads_and_wrappers_named_like_furniture():
         assert pages.main_text(page, tree) == f"{text}\n{text}", start
 
 
+@pytest.mark.parametrize("page, text", [
+    # A short last sentence beside a menu, a heading before a list of links, a linked sentence.
+    ("<article><h1>Vote</h1><p>The council met.</p><p>The mayor declined to comment.</p></article>"
+     "<nav><a>Home</a></nav>", "Vote\nThe council met.\nThe mayor declined to comment."),
+    ("<article><p>Text of the story.</p><h2>Sources</h2><ul><li><a>One</a><li><a>Two</a></ul>"
+     "</article>", "Text of the story.\nSources\nOne\nTwo"),
+    ("<main><p>See <a>the report</a>.</p></main><footer><a>About</a></footer>", "See the report."),
+    # Readers' comments and teasers are often article elements too.
+    ("<article><p>The story itself.</p></article><ol><li><article class='comment-body'><p>I do not "
+     "agree with a word of this long story.</p></article></ol>", "The story itself."),
+    ("<main><article><p>The story itself, told in some detail.</p></article></main><aside><article>"
+     "<h3>Another story</h3></article></aside>", "The story itself, told in some detail."),
+    ("<article><p>The story itself, told in some detail.</p></article><div class='related'><article>"
+     "<h3>Another story</h3></article></div>", "The story itself, told in some detail."),
+    # Some frameworks wrap the page in a form.
+    ("<form><div><p>" + "A long paragraph of the story. " * 9 + "</p></div><select><option>x"
+     "</select></form>", ("A long paragraph of the story. " * 9).strip()),
+    ("<article><p>The story itself.</p><form><p>Your mail address</p></form></article>",
+     "The story itself."),
+])
+def test_articles_stay_whole_and_comments_out(page, text):
+    assert pages.main_text(page, pages.train_tree(pages.LABELLED_BLOCKS)) == text
+
+
+def test_link_density_decides_where_markup_does_not():
+    tree = pages.train_tree(pages.LABELLED_BLOCKS)
+    story = "One of the many sentences of a story that nobody has marked up. " * 3
+    page = (f"<div><a>Home</a></div><div><a>News</a> <a>Sport</a></div><div>{story}</div>"
+            f"<div>{story}</div><div><a>Imprint</a></div>")
+    assert pages.main_text(page, tree) == f"{story.strip()}\n{story.strip()}"
+
+
+def test_texts_without_a_letter_have_no_language():
+    assert [language.letters(t) for t in ("½ ² ①", "12, 3!", "", "Ⅳ")] == [b""] * 4
+    assert language.letters("Él 2 à²b") == "él à b".encode()
+
+
 def test_languages_by_held_out_accuracy(spark):
     known = {"en": "the house and the garden of that man were with this river ",
              "de": "das haus und der garten von dem mann waren nicht mit einem fluss "}
