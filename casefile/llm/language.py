@@ -20,10 +20,10 @@ from casefile.llm.tables import read
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]+")
-LEVEL = 9
+LEVEL = 6
 
 # Bytes encoded at once: pieces keep the dictionary, not the text's own past, in the lead.
-PIECE_BYTES = 1_000
+PIECE_BYTES = 2_000
 MIN_MARGIN = 0.02
 
 # The dictionaries' texts are drawn from this many times as many rows, by hash slots.
