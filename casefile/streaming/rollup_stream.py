@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casefile.operators import history
 from casefile.plans import artifacts
@@ -49,7 +48,7 @@ def run_rollup_stream(spark: SparkSession, letters: DataFrame, rejections: DataF
     """Process all available letters, then return the stored table."""
     rollup = history.rejection_rollup(rejections)
     counts = history.citation_counts(citations)
-    enriched = history.attach_rollup(letters.where(F.col("app_id").isNotNull()), rollup)
+    enriched = history.attach_rollup(history.known_letters(letters), rollup)
     rolled = enriched.groupBy("app_id").agg(*history.letter_aggregates(codes))
 
     def sink(changed: DataFrame, batch_id: int) -> None:

@@ -120,3 +120,35 @@ def test_streams_continue_when_a_table_folder_gains_a_part_file(spark, sf0001):
             assert second.exceptAll(whole).isEmpty()
         else:
             assert second.agg(F.sum("n")).first()[0] == rows.filter("score is not null").count()
+
+
+def test_late_deliveries_change_only_their_applications(spark, sf0001):
+    folder, base = _fresh(), _fresh()
+    for name in ("rejections", "citations"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf0001}/office_actions.parquet")
+    late = F.pmod(F.xxhash64("ifw_number"), F.lit(9)) == 0  # spread over all months
+    path = f"{folder}/office_actions.parquet"
+    rows.filter(~late).coalesce(1).write.parquet(path)
+    upsert.application_table_upsert(spark, folder, base)
+    log = spark.read.parquet(f"{base}/table")
+    before = log.agg(F.max("written_at")).first()[0]
+    rows.filter(late).coalesce(1).write.mode("append").parquet(path)
+    found = upsert.application_table_upsert(spark, folder, base)
+    assert_matches(found, sf0001, prosecution_sql.APPLICATION_TABLE_SQL)
+    again = spark.read.parquet(f"{base}/table").filter(F.col("written_at") > before)
+    assert {r[0] for r in again.select("app_id").distinct().collect()} == {
+        r[0] for r in rows.filter(late & F.col("app_id").isNotNull()).select("app_id").distinct()
+        .collect()}
+
+
+def test_a_bad_date_without_an_application_stops_the_stream(spark, sf0001):
+    folder = _fresh()
+    for name in ("rejections", "citations"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf0001}/office_actions.parquet")
+    bad = rows.limit(1).withColumns({"app_id": F.lit(None).cast("string"), "mail_dt": F.lit("soon")})
+    rows.union(bad).coalesce(1).write.parquet(f"{folder}/office_actions.parquet")
+    for job in (rollup_stream.application_rollup_stream, upsert.application_table_upsert):
+        with pytest.raises(Exception, match="not a date"):
+            job(spark, folder, _fresh()).count()
