@@ -17,16 +17,37 @@ from casefile.llm.rows import small, stored
 
 # Short notices as their authors ask users to write them, by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD style license "
                     "Redistribution and use in source and binary forms are permitted",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution license CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0 Creative Commons Attribution NonCommercial",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0 Creative Commons Attribution NonCommercial "
+                       "NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0 Creative Commons Attribution NonCommercial "
+                       "ShareAlike",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0 Creative Commons Attribution NoDerivatives",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike",
+    "EPL-1.0": "Made available under the terms of the Eclipse Public License, Version 1.0",
+    "EPL-2.0": "Made available under the terms of the Eclipse Public License, Version 2.0",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "ISC": "Licensed under the ISC License",
+    "LGPL-2.1": "This library is licensed under the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License Permission is hereby granted, free of charge",
+    "MPL-1.1": "This source code form is subject to the terms of the Mozilla Public License 1.1",
     "MPL-2.0": "This source code form is subject to the terms of the Mozilla Public License 2.0",
 }
+# Words that name a license or a variant of it. A short notice and its template must have the same
+# ones, and a version that the notice gives must be the template's.
+NAMING = ("affero", "apache", "boost", "bsd", "eclipse", "isc", "lesser", "mozilla", "nc", "nd", "sa")
+SAME_WORD = {"noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa",
+             "agpl": "affero", "lgpl": "lesser", "mpl": "mozilla", "epl": "eclipse"}
+VERSION = r"(?i)(?:v|version|license|licence|gpl|mpl|epl|by|nc|nd|sa)[ ,.v-]*(\d(?:\.\d)?)(?![\d.]*\d)"
+
 # Headers that license authors ask for in every source file.
 FREE = ("This program is free software: you can redistribute it and/or modify it under the terms of "
         "the GNU {0} as published by the Free Software Foundation, either version {1} of the License, "
@@ -35,6 +56,7 @@ FREE = ("This program is free software: you can redistribute it and/or modify it
         "FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received "
         "a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>.")
 HEADERS = {
+    "AGPL-3.0": FREE.format("Affero General Public License", "3"),
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
                   "file except in compliance with the License. You may obtain a copy of the License at "
                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or "
@@ -72,6 +94,16 @@ def _terms(notice: Column) -> Column:
     return F.regexp_extract_all(F.lower(notice), F.lit(f"({TERM})"), F.lit(1))
 
 
+def naming(notice: Column) -> Column:
+    """Struct of the ``words`` in a notice that name a license or variant, and its ``version``."""
+    known = F.create_map(*[F.lit(x) for pair in SAME_WORD.items() for x in pair])
+    words = F.transform(_terms(notice), lambda t: F.coalesce(known[t], t))
+    return F.struct(
+        F.array_sort(F.array_intersect(words, F.array(*map(F.lit, NAMING)))).alias("words"),
+        F.nullif(F.regexp_replace(F.regexp_extract(notice, VERSION, 1), r"\.0$", ""), F.lit(""))
+        .alias("version"))
+
+
 def header(text: Column) -> Column:
     """The comment that a text begins with, or an empty text."""
     lines = F.split(text, "\n")
@@ -98,9 +130,11 @@ def passages(name: Column, text: Column) -> Column:
     return F.when(text.rlike(NOTICE), found).otherwise(F.slice(found, 1, 0))
 
 
-def match_templates(notices: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+def match_templates(notices: DataFrame, templates: DataFrame, least: float,
+                    named: bool) -> DataFrame:
     """(id, license, cosine): the template nearest to each of the ``notices`` (id, notice), if any reaches
-    ``least``. Equal cosines go to the first identifier."""
+    ``least``. Equal cosines go to the first identifier. With ``named``, templates that name another
+    license, variant or version than the notice are out."""
     def weights(rows: DataFrame, key: str, idf: DataFrame) -> DataFrame:
         counted = rows.groupBy(key, "term").agg((1 + F.log(F.count(F.lit(1)))).alias("tf"))
         weighed = counted.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
@@ -119,6 +153,14 @@ def match_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
     of_templates = weights(in_templates, "license", idf).withColumnRenamed("w", "v")
     cosines = weights(in_notices, "id", idf).join(of_templates, "term").groupBy(
         "id", "license").agg(F.round(F.sum(F.col("w") * F.col("v")), 6).alias("cosine"))
+    if named:
+        own = notices.select("id", naming(F.col("notice")).alias("own"))
+        theirs = templates.select("license", naming(F.col("notice")).alias("theirs"))
+        # A few dozen templates.
+        cosines = cosines.filter(F.col("cosine") >= least).join(own, "id").join(
+            F.broadcast(theirs), "license").filter(
+            (F.col("own.words") == F.col("theirs.words")) & F.coalesce(
+                F.col("own.version") == F.col("theirs.version"), F.lit(True)))
     best = F.max(F.struct("cosine", F.transform(
         F.split("license.license", ""), lambda c: -F.ascii(c)).alias("first"), "license"))
     return cosines.filter(F.col("cosine") >= least).groupBy("id").agg(
@@ -152,7 +194,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
         F.xxhash64("p").alias("id"), "p.*").dropDuplicates(["id"]), "passages")
     matched = [match_templates(
         notices.filter(F.col("whole") == whole), templates.filter(F.col("whole") == whole),
-        least).withColumn("whole", F.lit(whole))
+        least, named=not whole).withColumn("whole", F.lit(whole))
         for whole, least in ((True, MIN_TEXT_COSINE), (False, MIN_COSINE))]
     found = stored(matched[0].unionByName(matched[1]), "found")
     each = some.select(key.alias("of_passages"), F.transform(

@@ -111,6 +111,30 @@ def test_files_inherit_from_the_nearest_license(spark):
     assert found["a/own.py"] == ("GPL-3.0", None) and found[None] == (None, None)
 
 
+def test_notices_name_the_very_license(spark):
+    notices = {
+        "Licensed under the Eclipse Public License, Version 2.0.": "EPL-2.0",
+        "This program is under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under the ISC License.": "ISC",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Subject to the terms of the Mozilla Public License, version 1.1": "MPL-1.1",
+        "Licensed under the Apache License, Version 1.1": None,
+        "Licensed under the Apache License.": "Apache-2.0",
+        "Released under the MIT License.": "MIT",
+    }
+    files = spark.createDataFrame([(f"src/{i}.py", f"code = 1\n# {n}") for i, n in enumerate(notices)],
+                                  "path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(
+        files, licenses.known_templates(spark)).collect()}
+    assert {n: found[f"src/{i}.py"] for i, n in enumerate(notices)} == notices
+
+
 def test_full_texts_headers_and_identifiers_are_found(spark):
     # Real license texts; the copyright lines and code around them are made up for the test.
     full = {n: (licenses.TEXTS / f"{n}.txt").read_text() for n in (
