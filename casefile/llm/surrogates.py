@@ -23,7 +23,12 @@ ENTITIES = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,})"
               r"(?![0-9A-Za-z])",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    # Not after a word for a version.
+    "ip": r"(?<![\d.])(?<![vV])(?<!(?i:version|release) )(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    # Public and local ranges, whole or shortened.
+    "ipv6": r"(?<![\w:.])(?i:(?=[0-9a-f:]*::|(?:[0-9a-f]+:){7})(?:[23][0-9a-f]{3}|f[cde][0-9a-f]{2})"
+            r"(?::[0-9a-f]{0,4}){2,7})(?![\w:])",
+    "ssn": r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     # International; area code in parentheses; 3-3-4 digits; or a leading 0, dates left out.
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
@@ -32,8 +37,9 @@ ENTITIES = {
              r"|(?<![\w.,/+-])(?=0(?:[ /.-]?\d){8})(?!\d\d[ /.-]\d\d[ /.-]\d{4})"
              r"0\d{1,4}[ /.-]\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
 }
+NUMBERS = ("card", "phone", "ssn")
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
-PERSON = (r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
+PERSON = (r"(?<!\p{L})(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? "
           f"{NAME}(?: {NAME})?")
 NOT_PERSON = "|".join(f"(?:{p})" for p in ENTITIES.values())
 ANY_ENTITY = f"{NOT_PERSON}|{PERSON}"
@@ -49,7 +55,7 @@ ENDINGS = {("family", "latin"): "ford berg mann well ley ton worth stein".split(
            ("family", "cyrillic"): "енко ский ович юк ян ко ец ев".split(),
            ("m", "cyrillic"): "н р с л".split(), ("f", "cyrillic"): "на ра са лия".split()}
 NAME_KINDS = ("family", "f", "m")
-FEMALE_TITLE = r"^(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)"
+FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)"
 
 
 def entity_type(mention: Column) -> Column:
@@ -63,7 +69,7 @@ def entity_type(mention: Column) -> Column:
 
 def canonical(kind: Column, mention: Column) -> Column:
     """One form for all spellings of an entity: digits of numbers, lower case otherwise."""
-    return F.when(kind.isin("card", "phone"), F.regexp_replace(mention, r"\D", "")).otherwise(
+    return F.when(kind.isin(*NUMBERS), F.regexp_replace(mention, r"\D", "")).otherwise(
         F.lower(mention))
 
 
@@ -122,8 +128,12 @@ def replacement(key: str, kind: Column, form: Column, attempt: Column) -> Column
     """The canonical replacement of a canonical entity."""
     digest = _digest(key, attempt, kind, form)
     byte = [(F.conv(F.substring(digest, i, 4), 16, 10).cast("int") % 254 + 1).cast("string")
-            for i in (1, 5, 9)]
-    address = F.concat(F.lit("10."), F.concat_ws(".", *byte))
+            for i in (1, 5, 9, 13)]
+    # Private addresses first; should they run out, any.
+    address = F.when(attempt < 5, F.concat(F.lit("10."), F.concat_ws(".", *byte[:3]))).otherwise(
+        F.concat_ws(".", *byte))
+    long_address = F.concat(F.lit("2001:db8:"), F.concat_ws(":", *[
+        F.substring(digest, i, 4) for i in range(17, 41, 4)]))
     email = F.concat(substitute(F.substring_index(form, "@", 1), digest), F.lit("@"),
                      substitute(F.substring_index(F.substring_index(form, "@", -1), ".", 1),
                                 F.sha2(digest, 256)), F.lit(".example"))
@@ -135,7 +145,7 @@ def replacement(key: str, kind: Column, form: Column, attempt: Column) -> Column
         written = form.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
         name = F.when((kind == role) & written,
                       invented_name(role, script, digest, attempt)).otherwise(name)
-    return (F.when(kind == "ip", address).when(kind == "email", email)
+    return (F.when(kind == "ip", address).when(kind == "ipv6", long_address).when(kind == "email", email)
             .when(kind == "secret", hexadecimal).when(kind.isin(*NAME_KINDS), name)
             .otherwise(substitute(form, digest)))
 
@@ -148,7 +158,7 @@ def in_format(kind: Column, mention: Column, new: Column) -> Column:
         c.rlike("[0-9]"), F.struct(F.concat(s["text"], F.substring(new, s["at"], F.lit(1)))
                                    .alias("text"), (s["at"] + 1).alias("at"))).otherwise(
         F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at"))), lambda s: s["text"])
-    return F.when(kind.isin("card", "phone"), filled).when(
+    return F.when(kind.isin(*NUMBERS), filled).when(
         (mention == F.upper(mention)) & mention.rlike(r"\p{Lu}"), F.upper(new)).when(
         kind.isin(*NAME_KINDS), F.initcap(new)).otherwise(new)
 

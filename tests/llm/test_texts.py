@@ -205,3 +205,18 @@ def test_a_person_stays_one_however_named(spark):
     first, second, third, date = new[3]["text"].split(", ")
     assert first.replace("(", "").replace(") ", "-") == second != "555-123-4567"
     assert third != "030 1234567" and date == "01-02-2020 12:30"
+
+
+def test_numbers_addresses_and_doctors_are_found(spark):
+    # Made-up entities, and version numbers and dates that only look like some.
+    text = ("SSN 123-45-6789, host 2001:db9::8a2e:370:7334 or fe80:0:0:0:1:2:3:4, ask Dr. Adaline Moorcroft. "
+            "Runs v1.2.3.4 and version 1.2.3.5 since 2024:05:11, std::add::face.")
+    docs = spark.createDataFrame([(1, text), (2, "123-45-6789; Moorcroft")], "doc_id long, text string")
+    new = {r["doc_id"]: r for r in surrogates.replace_entities(docs, "test key").collect()}
+    for gone in ("123-45-6789", "8a2e", "fe80", "Adaline", "Moorcroft"):
+        assert gone not in new[1]["text"], gone
+    assert new[1]["text"].endswith(text[text.index("Runs"):])
+    assert new[1]["n_entities"] == 4
+    number = new[1]["text"].split()[1].rstrip(",")
+    assert new[2]["text"] == f"{number}; Moorcroft"  # no title names them in this document
+    assert [len(part) for part in number.split("-")] == [3, 2, 4]
