@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import KEY, row_key, stored
+from casefile.llm.rows import KEY, row_key, small, stored
 from casefile.llm.tables import read
 from casefile.llm.text import bind
 
@@ -230,7 +230,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     replaced = held.join(new, KEY).select(
         "doc_id", bind(F.split(text, F.col("pattern")), rebuilt).alias("r")).select(
         "doc_id", "r.text", "r.n_entities")
-    return docs.filter(~holds).withColumn("n_entities", F.lit(0).cast("long")).union(replaced)
+    # The search is dearer than a join on the keys of what it found.
+    keys = stored(held.select(*KEY).distinct(), "held-keys")
+    clean = docs.select("*", *row_key(docs, "doc_id")).join(small(keys, keys.count()), KEY, "left_anti")
+    return clean.select("doc_id", "text", F.lit(0).cast("long").alias("n_entities")).union(replaced)
 
 
 def private_documents(spark: SparkSession, data_dir: str, key: str = "casefile") -> DataFrame:
