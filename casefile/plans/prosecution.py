@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casefile.operators import features, history, timeline
+from casefile.operators import claims, features, history, timeline
 from casefile.session import scratch_path
 from casefile.sources import readers
 from casefile.sources.writers import write_table
@@ -152,3 +152,20 @@ def document_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application, letters of every document code found in the data."""
     actions = readers.load_actions(spark, data_dir)
     return features.document_code_counts(actions, features.document_code_indexer(actions))
+
+
+def claim_history(spark: SparkSession, data_dir: str, quarantine_path: str | None = None
+                  ) -> DataFrame:
+    """Every claim's rejections through examination, and whether it still stands rejected.
+    Rejection rows with an unreadable claim list are written to a quarantine table."""
+    actions, rejections, citations = _inputs(spark, data_dir)
+    write_table(claims.unreadable_claims(rejections),
+                quarantine_path or scratch_path(spark, "unreadable_claims"))
+    letters = timeline.history_at_letter(actions, rejections, citations).select(
+        "ifw_number", "app_id", "letter_no")
+    return claims.claim_history(letters, rejections)
+
+
+def allowance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of applications with allowed claims by day since the first letter, per art unit."""
+    return claims.allowance_curve(readers.load_actions(spark, data_dir))

@@ -273,3 +273,53 @@ codes AS (SELECT document_cd, CAST(row_number() OVER (ORDER BY document_cd) - 1
 SELECT app_id, slot, document_cd || '_count' AS feature, count(*) AS value
 FROM letters JOIN codes USING (document_cd) GROUP BY ALL
 """
+
+CLAIM_HISTORY_SQL = r"""
+WITH letter AS (
+  SELECT ifw_number, min(app_id) AS app_id, min(CAST(mail_dt AS TIMESTAMP)) AS mail_dt
+  FROM office_actions WHERE app_id IS NOT NULL GROUP BY ifw_number),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY mail_dt ASC NULLS LAST, ifw_number) AS no,
+         count(*) OVER (PARTITION BY app_id) AS latest FROM letter),
+item AS (
+  SELECT DISTINCT ifw_number, action_type, claim_numbers,
+         unnest(string_split(regexp_replace(claim_numbers, '\s', '', 'g'), ',')) AS item
+  FROM rejections
+  WHERE regexp_full_match(claim_numbers,
+    '\s*0*[1-9]\d{0,3}\s*(-\s*0*[1-9]\d{0,3}\s*)?(,\s*0*[1-9]\d{0,3}\s*(-\s*0*[1-9]\d{0,3}\s*)?)*')),
+span AS (
+  SELECT *, CAST(split_part(item, '-', 1) AS INT) AS low,
+         CAST(string_split(item, '-')[-1] AS INT) AS high FROM item),
+fine AS (
+  SELECT * FROM span WHERE claim_numbers NOT IN (SELECT claim_numbers FROM span WHERE low > high)),
+named AS (
+  SELECT DISTINCT ifw_number, action_type, CAST(unnest(range(low, high + 1)) AS INT) AS claim FROM fine)
+SELECT app_id, claim, count(DISTINCT ifw_number) AS letters, min(no) AS first_letter_no,
+  max(no) AS last_letter_no,
+  coalesce(string_agg(DISTINCT action_type, ',' ORDER BY action_type), '') AS grounds,
+  CAST(max(no) = max(latest) AS INT) AS standing
+FROM named JOIN numbered USING (ifw_number) GROUP BY app_id, claim
+"""
+
+ALLOWANCE_CURVE_SQL = """
+WITH dated AS (
+  SELECT app_id, ifw_number, art_unit, allowed_claims, CAST(mail_dt AS TIMESTAMP) AS mailed
+  FROM office_actions WHERE app_id IS NOT NULL AND mail_dt IS NOT NULL),
+unit AS (
+  SELECT app_id, art_unit FROM dated
+  QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY mailed, ifw_number) = 1),
+span AS (
+  SELECT app_id, min(mailed) AS first, min(mailed) FILTER (allowed_claims = 1) AS allowed_at, max(mailed) AS last
+  FROM dated GROUP BY app_id),
+ends AS (
+  SELECT art_unit, (epoch_us(coalesce(allowed_at, last)) - epoch_us(first)) // 86400000000 AS day,
+         allowed_at IS NOT NULL AS allowed FROM span JOIN unit USING (app_id)),
+days AS (
+  SELECT art_unit, day, count(*) AS ended, count(*) FILTER (allowed) AS allowed
+  FROM ends GROUP BY art_unit, day),
+risk AS (
+  SELECT *, sum(ended) OVER (PARTITION BY art_unit ORDER BY day DESC) AS at_risk FROM days)
+SELECT art_unit, CAST(day AS BIGINT) AS day, CAST(at_risk AS BIGINT) AS at_risk, allowed,
+  1 - product(1 - allowed / at_risk) OVER (PARTITION BY art_unit ORDER BY day) AS allowed_share
+FROM risk WHERE allowed > 0
+"""
