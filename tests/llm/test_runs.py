@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from casefile.llm import runs
@@ -50,7 +51,7 @@ def test_finds_what_a_plain_search_finds(seed):
 def test_rare_words_cut_segments_until_none_is_left():
     # The rare word in the middle halves the counts of all others.
     half = [1, 2, 3, 4, 5, 6, 7, 8] * 2 + [1, 2, 3, 4, 5, 6, 7, 8][:7]
-    assert runs.segments(__import__("numpy").array(half + [99] + half)) == []
+    assert runs.segments(np.array(half + [99] + half)) == []
 
 
 def test_long_uniform_text_is_one_run():
