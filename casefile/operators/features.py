@@ -33,15 +33,17 @@ def check_binary_labels(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def feature_label_frame(applications: DataFrame, label: str = LABEL,
-                        numeric: tuple[str, ...] = NUMERIC_FEATURES) -> DataFrame:
+                        numeric: tuple[str, ...] = NUMERIC_FEATURES,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible applications (no null numeric feature) with categories as
-    text ('nan' for null), numeric features unchanged and the label as int.
+    text ('nan' for null), numeric features unchanged, the label as int and
+    the columns named in ``keep``.
     A null label or one other than 0/1 fails the job."""
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in numeric])
     eligible = applications.where(complete)
     frame = eligible.select(
         ID, *[category_text(F.col(c)).alias(c) for c in CATEGORY_COLUMNS],
-        *numeric, F.col(label).alias("label"))
+        *numeric, F.col(label).alias("label"), *keep)
     return check_binary_labels(frame)
 
 

@@ -120,19 +120,26 @@ def evaluation_from_counts(counts: DataFrame, group: Sequence[str],
     return null_safe_join(threshold, ranking, group, "left")
 
 
-def ladder_from_counts(counts: DataFrame, group: Sequence[str],
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``score_ladder`` from per-score counts (columns group, score, pos, neg)."""
-    group = list(group)
+def in_buckets(counts: DataFrame, group: Sequence[str],
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``counts`` with ``bucket``: 0, 1, ... by ascending score, cut at approximate quantiles of
+    the group's distinct scores."""
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(
         F.percentile_approx("score", cuts, max(1000, 10 * buckets)).alias("edges"))
     # One row per group; a group may hold a third of all scores, so broadcast
     # the edges whenever their size allows.
     edges = broadcast_if_small(edges, 64 + 8 * buckets)
-    bucketed = null_safe_join(counts, edges, group).withColumn(
+    return null_safe_join(counts, edges, group).withColumn(
         "bucket", count_below(F.col("edges"), F.col("score"), buckets)).drop("edges")
 
+
+def ladder_from_counts(counts: DataFrame, group: Sequence[str],
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``score_ladder`` from per-score counts (columns group, score, pos, neg)."""
+    group = list(group)
+    bucketed = in_buckets(counts, group, buckets)
+
     by_group = Window.partitionBy(*group)
     down = by_group.orderBy(F.col("bucket").desc())
     summary = bucketed.groupBy(*group, "bucket").agg(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casefile.functions.columns import strict_mean, strict_stddev_pop
-from casefile.operators import metrics
-from casefile.session import scratch_path
+from casefile.operators import calibration, metrics
+from casefile.operators.joins import broadcast_if_small
+from casefile.session import scratch_path, stored
 from casefile.sources import readers
-from casefile.sources.writers import write_json_records
+from casefile.sources.writers import write_json_records, write_table
 
 GROUP = list(metrics.PREDICTION_GROUP)
 FOLD_GROUP = ["run_id", "model", "fold"]
@@ -151,3 +152,16 @@ def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
         *group, "threshold", F.col("f1").alias("validation_f1"),
         F.coalesce("n_test", F.lit(0)).alias("n_test"),
         "test_accuracy", "test_precision", "test_recall", "test_f1")
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str,
+                      output_path: str | None = None) -> DataFrame:
+    """Allowance probability of every score, learned on each model's validation rows. The test rows
+    are written with their probability beside the score, null where they have no score."""
+    predictions = readers.load_predictions(spark, data_dir)
+    key = ["run_id", "model", "score"]
+    found = stored(calibration.calibration_map(predictions, key[:2]), "calibration")
+    write_table(predictions.filter("split = 'test'").join(
+        broadcast_if_small(found.select(*key, "probability"), 64), key, "left"),
+        output_path or scratch_path(spark, "calibrated_test_rows"))
+    return found

@@ -165,3 +165,33 @@ SELECT run_id, model, threshold, validation_f1, coalesce(n, 0) AS n_test,
   CASE WHEN n > 0 THEN coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) END AS test_f1
 FROM chosen LEFT JOIN totals USING (run_id, model)
 """
+
+# The rising function of least squared error: at each score, the largest over all starts below of
+# the smallest mean from that start to any end above.
+CALIBRATED_SCORES_SQL = """
+WITH counts AS (
+  SELECT run_id, model, score,
+    count(*) FILTER (split = 'validation') AS n_validation,
+    count(*) FILTER (split = 'validation' AND label = 1) AS positives_validation,
+    count(*) FILTER (split = 'test') AS n_test,
+    count(*) FILTER (split = 'test' AND label = 1) AS positives_test
+  FROM predictions WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY ALL),
+steps AS (
+  SELECT run_id, model, score, sum(n_validation) OVER up AS n, sum(positives_validation) OVER up AS p,
+         n_validation, positives_validation
+  FROM counts WHERE n_validation > 0
+  WINDOW up AS (PARTITION BY run_id, model ORDER BY score)),
+means AS (
+  SELECT a.run_id, a.model, a.score AS start, b.score,
+    min((b.p - a.p + a.positives_validation) / (b.n - a.n + a.n_validation)) OVER (
+      PARTITION BY a.run_id, a.model, a.score ORDER BY b.score DESC) AS low
+  FROM steps a JOIN steps b ON a.run_id = b.run_id AND a.model = b.model AND a.score <= b.score),
+fitted AS (
+  SELECT run_id, model, score, max(low) AS probability FROM means GROUP BY run_id, model, score),
+lowest AS (
+  SELECT run_id, model, min(probability) AS floor FROM fitted GROUP BY run_id, model)
+SELECT c.run_id, c.model, c.score, coalesce(f.probability, l.floor) AS probability,
+  n_validation, positives_validation, n_test, positives_test
+FROM counts c JOIN lowest l USING (run_id, model)
+ASOF LEFT JOIN fitted f ON c.run_id = f.run_id AND c.model = f.model AND c.score >= f.score
+"""
