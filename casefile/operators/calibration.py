@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,18 +13,20 @@ from casefile.operators import metrics
 from casefile.session import stored
 
 
-def pool(steps: pd.DataFrame) -> pd.DataFrame:
-    """Merges neighbours (``n`` rows, ``positives`` among them, by ascending ``score``) until the
-    positive share rises from each to the next. A merged step keeps the lowest score."""
-    kept: list[list[int]] = []
-    ordered = steps.sort_values("score", ignore_index=True)
-    for row, (n, positives) in enumerate(zip(ordered["n"].tolist(), ordered["positives"].tolist())):
-        while kept and kept[-1][2] * n >= positives * kept[-1][1]:
-            row, more, hits = kept.pop()
+def pool(steps: pd.DataFrame, within: Sequence[str] = ()) -> pd.DataFrame:
+    """Merges neighbours (``n`` rows, ``positives`` among them, by ascending score) until the
+    positive share rises from each to the next. A merged step keeps the lowest score. Steps that
+    differ in a column of ``within`` stay apart."""
+    part = steps.groupby(list(within), sort=False).ngroup() if within else pd.Series(0, steps.index)
+    kept: list[tuple[int, int, int, int]] = []
+    for row, (key, n, positives) in enumerate(zip(
+            part.tolist(), steps["n"].tolist(), steps["positives"].tolist())):
+        while kept and kept[-1][0] == key and kept[-1][3] * n >= positives * kept[-1][2]:
+            _, row, more, hits = kept.pop()
             n, positives = n + more, positives + hits
-        kept.append([row, n, positives])
-    rows, n, positives = zip(*kept)
-    return ordered.iloc[list(rows)].assign(n=n, positives=positives)
+        kept.append((key, row, n, positives))
+    return steps.iloc[[k[1] for k in kept]].assign(n=[k[2] for k in kept],
+                                                   positives=[k[3] for k in kept])
 
 
 def calibration_map(predictions: DataFrame, group: Sequence[str],
@@ -33,9 +35,9 @@ def calibration_map(predictions: DataFrame, group: Sequence[str],
     rows and positives of either split.
 
     Probability is the function that never falls as the score rises and has the least squared
-    error on the validation rows. Each bucket of scores is pooled in a task of its own, then the
-    steps left over are pooled per group. They are few: n rows leave at most about n^(2/3) steps
-    per bucket, as their slopes are distinct fractions that add up to n.
+    error on the validation rows. Buckets of scores are pooled first, in many tasks, then the steps
+    left over are pooled per group. They are few: n rows leave about n^(2/3) steps at most, as
+    their slopes are distinct fractions whose denominators add up to n.
     """
     group = list(group)
 
@@ -54,9 +56,12 @@ def calibration_map(predictions: DataFrame, group: Sequence[str],
         *group, "bucket", "score", F.col("n_validation").alias("n"),
         F.col("positives_validation").alias("positives"))
 
+    def by_bucket(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pool(frame, [*group, "bucket"]) for frame in frames)
+
     def whole(found: pd.DataFrame) -> pd.DataFrame:
         # Besides the steps, one row without a score per bucket: what holds where it begins.
-        merged = pool(found)
+        merged = pool(found.sort_values("score"))
         share = (merged["positives"] / merged["n"]).to_numpy()
         entered = np.searchsorted(merged["bucket"], np.arange(buckets)) - 1
         begins = pd.DataFrame({c: found[c].iloc[0] for c in group} | {
@@ -65,8 +70,9 @@ def calibration_map(predictions: DataFrame, group: Sequence[str],
                           begins.astype({"score": "float64"})])
 
     keys = steps.select(*group, "bucket", "score").schema
-    known = steps.groupBy(*group, "bucket").applyInPandas(pool, steps.schema).groupBy(
-        *group).applyInPandas(whole, keys.add("probability", "double"))
+    pooled = steps.repartition(*group, "bucket").sortWithinPartitions(
+        *group, "bucket", "score").mapInPandas(by_bucket, steps.schema)
+    known = pooled.groupBy(*group).applyInPandas(whole, keys.add("probability", "double"))
     so_far = Window.partitionBy(*group, "bucket").orderBy(
         F.asc_nulls_first("score"), F.desc_nulls_last("probability")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
