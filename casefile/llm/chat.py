@@ -78,9 +78,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """What a trainer reads from formatted texts: turns, and the text under the loss mask (the
-    assistant's, unescaped). Digests are SHA-256 in lower-case hex."""
+    assistant's, unescaped). Digests are SHA-256 in lower-case hex. A text whose control strings
+    are out of place fails the job."""
     def digest(text: str) -> dict:
-        turns = parse(text) or []
+        turns = parse(text)
+        if turns is None:
+            raise ValueError("not a formatted conversation: control strings are out of place")
         loss = "".join(t for role, t in turns if role == TRAINED_ROLE)
         whole = "".join(f"{role}\n{t}\n" for role, t in turns)
         return {"n_turns": len(turns), "turns_sha256": hashlib.sha256(whole.encode()).hexdigest(),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import KEY, carry_back, row_key, stored, with_running_total
+from casefile.llm.rows import KEY, carry_back, own_columns, row_key, stored, with_running_total
 from casefile.llm.tables import read
 from casefile.llm.text import word_count
 
@@ -119,4 +119,4 @@ def training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     at least half of the document is taken."""
     readings = mix(docs).select(*KEY, "size", F.explode("positions").alias("reading")).filter(
         "2 * reading.words >= size").select(*KEY, F.col("reading.time").alias("__time"))
-    return carry_back(docs, "doc_id", readings).orderBy("__time").select(*docs.columns)
+    return carry_back(docs, "doc_id", readings).orderBy("__time").select(*own_columns(docs))

@@ -32,10 +32,17 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def own_columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` by name; a dot in a name is part of it."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
+
+
 def row_key(docs: DataFrame, id_col: str) -> list[Column]:
-    """The two key columns of every row of ``docs``."""
+    """The two key columns of every row of ``docs``. Maps cannot be hashed; their JSON is."""
+    hashed = [F.to_json(F.struct(c)) if "map<" in field.dataType.simpleString() else c
+              for c, field in zip(own_columns(docs), docs.schema)]
     return [F.coalesce(docs[id_col].cast("string"), F.lit("")).alias(KEY[0]),
-            F.xxhash64(*[docs[c] for c in docs.columns]).alias(KEY[1])]
+            F.xxhash64(*hashed).alias(KEY[1])]
 
 
 def carry_back(docs: DataFrame, id_col: str, decisions: DataFrame) -> DataFrame:

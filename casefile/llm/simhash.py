@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casefile.llm.rows import KEY, row_key, stored
+from casefile.llm.rows import KEY, own_columns, row_key, stored
 from casefile.llm.tables import read
 
 PARTS = ((0, 21), (21, 21), (42, 22))
@@ -225,4 +225,4 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
         *[F.col(f"first.{k}") for k in KEY])
     keyed = docs.select("*", *row_key(docs, "doc_id")).join(chosen, KEY, "left_semi")
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(KEY[1]))
-    return keyed.withColumn("__copy", copy).filter("__copy = 1").select(*docs.columns)
+    return keyed.withColumn("__copy", copy).filter("__copy = 1").select(*own_columns(docs))

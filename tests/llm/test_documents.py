@@ -156,3 +156,18 @@ def test_curve_visits_every_cell_by_single_steps():
     place = sharding.hilbert_index(cells, 3)
     assert sorted(place) == list(range(512))
     assert (np.abs(np.diff(cells[np.argsort(place)], axis=0)).sum(1) == 1).all()
+
+
+def test_stages_take_maps_and_dotted_column_names(spark, docs):
+    wide = docs.select("*", F.create_map(F.lit("k"), "size").alias("tags"),
+                       F.array(F.create_map(F.lit("k"), "lang")).alias("nested"),
+                       F.col("lang").alias("meta.lang"))
+    for stage, added in ((simhash.keep_one_per_group, []),
+                         (sharding.sharded_documents, ["shard", "slot"])):
+        found = stage(spark, wide, "")
+        assert found.columns == [*wide.columns, *added]
+        assert found.count() == stage(spark, docs, "").count()
+    # The order of reading depends on all columns, so which documents are read twice may differ.
+    read = mixing.training_order(spark, wide, "")
+    assert read.columns == wide.columns
+    assert {r["doc_id"] for r in read.collect()} <= {r[0] for r in ROWS}

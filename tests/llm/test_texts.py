@@ -28,6 +28,12 @@ def test_conversations_read_back(spark):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_text_with_misplaced_control_strings_is_refused(spark):
+    broken = spark.createDataFrame([(1, chat.START + "user")], "conv_id long, formatted string")
+    with pytest.raises(Exception, match="out of place"):
+        chat.read_back(broken).collect()
+
+
 def test_main_text_leaves_page_furniture_out():
     tree = pages.train_tree(pages.LABELLED_BLOCKS)
     page = ("<title>t</title><header>Site</header><nav><a>Home</a></nav><div class='ad'>Buy now "
