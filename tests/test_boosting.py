@@ -125,6 +125,14 @@ def test_many_blocks_grow_the_same_trees(table, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_blocks_are_spread_over_files(table):
+    # Blocks in one file are scanned by one task while the other cores wait.
+    blocks = boosting.bin_table(table, CATEGORIES, NUMERIC, 60).blocks
+    assert blocks.select(F.input_file_name()).distinct().count() == blocks.count() == 4
+    assert boosting.block_count(250_000, boosting.BLOCK_ROWS) == 1
+    assert boosting.block_count(280_000, boosting.BLOCK_ROWS) >= 8
+
+
 def test_a_model_is_a_table_that_expressions_score(spark, table):
     model = boosting.fit_model(table, Growth(7, 4), 3.0, categories=CATEGORIES, numeric=NUMERIC)
     binned = boosting.bin_table(table.drop("fold"), CATEGORIES, NUMERIC)
