@@ -125,6 +125,20 @@ def test_many_blocks_grow_the_same_trees(table, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_one_task_grows_a_model_on_a_few_blocks(table):
+    # A Spark job for each tree level takes longer than the level, unless the table is large.
+    fits = [Fit(0, Growth(3, 3), 0, 2.0, -0.5), Fit(7, Growth(2, 4, 0.1, subsample=0.7))]
+    found = []
+    for block_rows in (1_000, 100):
+        binned = boosting.bin_table(table, CATEGORIES, NUMERIC, block_rows)
+        rows = boosting.fit_models(binned, fits).collect()
+        assert binned.blocks.count() == (1 if block_rows == 1_000 else 3)
+        assert sorted(r.number for r in rows) == [0, 7]
+        found.append({r.number: (r.split, r.value, sorted(zip(r.margin, r.label, r.fold)))
+                      for r in rows})
+    assert found[0] == found[1]
+
+
 def test_blocks_are_spread_over_files(table):
     # Blocks in one file are scanned by one task while the other cores wait.
     blocks = boosting.bin_table(table, CATEGORIES, NUMERIC, 60).blocks
