@@ -28,6 +28,22 @@ def test_claim_lists(spark):
     assert claims.unreadable_claims(rows).count() == 7
 
 
+def test_claims_are_not_shuffled_one_by_one(spark):
+    # Made-up letters: a range names many claims, so it is shuffled whole.
+    letters = spark.createDataFrame([("l1", "a", 1), ("l2", "a", 2)],
+                                    "ifw_number string, app_id string, letter_no int")
+    rejections = spark.createDataFrame(
+        [("l1", "103", "1-3"), ("l1", "102", "2"), ("l2", None, "3, 3-4")],
+        "ifw_number string, action_type string, claim_numbers string")
+    found = claims.claim_history(letters, rejections)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 1, 1, 1, 1, "103", 0), ("a", 2, 1, 1, 1, "102,103", 0), ("a", 3, 2, 1, 2, "103", 1),
+        ("a", 4, 1, 2, 2, "", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Final Plan")[-1].split("Generate explode(sequence")[0].split(
+        "Initial Plan")[0]
+
+
 def test_table_profile_counts_rows_and_columns(spark, sf0001):
     found = [r.asDict() for r in prosecution.table_profile(spark, sf0001).collect()]
     for name in ("office_actions", "rejections", "citations"):
