@@ -195,3 +195,19 @@ def test_rounding_keeps_order_and_small_whole_numbers(spark):
     assert all(r.r == r.v for r in rows if abs(r.v) < 128)
     assert all(a.r <= b.r for a, b in zip(rows, rows[1:]))
     assert all(0 <= r.v - r.r <= abs(r.v) / 32 for r in rows)
+
+
+def test_rows_are_scored_in_batches_like_by_expressions(spark):
+    # Made-up rows with a category that no tree knows, nulls and a value that is not a number.
+    rows = spark.createDataFrame([(i, c, x) for i, (c, x) in enumerate(
+        (c, x) for c in ("a", "b", "new", None) for x in (-3.0, 1.0, 2.0, 500.0, float("nan"), None))],
+        "app_id int, c string, x double")
+    nodes = [(0, "b", None, 1, 0.0, 9), (None, None, None, None, 0.3, 4), (1, None, 1.0, 3, 0.0, 5),
+             (None, None, None, None, -0.7, 2), (None, None, None, None, 0.1, 3),
+             (None, None, None, None, 0.05, 9)]
+    model = boosting.BoostedModel(-1.5, 2, [0, 5], nodes, ["c"], ["x"])
+    scored = model.margins(rows)
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().toString()
+    plain = F.aggregate(model.tree_values(), F.lit(-1.5), lambda a, v: a + v)
+    assert scored.filter(F.col("margin") != plain).count() == 0
+    assert {round(r.margin, 9) for r in scored.collect()} == {-1.15, -2.15, -1.35}
