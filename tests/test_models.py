@@ -69,6 +69,16 @@ def test_logistic_on_many_blocks_is_the_same_fit(spark, sf0001):
     assert sorted(one[0].margin) == pytest.approx(sorted(m for r in many for m in r.margin))
 
 
+def test_a_newton_step_on_many_blocks_is_one_aggregation(spark, sf0001, monkeypatch):
+    train, _ = training.train_test_rows(spark, sf0001)
+    steps, sums = [], logistic._from_cells
+    monkeypatch.setattr(logistic, "_from_cells", lambda *a: steps.append(1) or sums(*a))
+    by_matrix = logistic.fit_logistic(train, [0], block_rows=100).first().weights
+    assert 2 < len(steps) < 20
+    by_products = logistic.fit_logistic(train.limit(10_000), [0], block_rows=10_000).first().weights
+    assert np.allclose(by_matrix, by_products, atol=1e-9)
+
+
 def _auc(scored):
     return metrics.evaluation_table(scored.withColumn("g", F.lit(1)), ["g"]).first().roc_auc
 
