@@ -3,6 +3,7 @@
 import dataclasses
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -100,6 +101,39 @@ def test_best_first_growth_keeps_to_its_leaves():
     assert sorted(gains)[1:] == pytest.approx(sorted(grown[0].gain[grown[0].bin != trees.NO_SPLIT]))
 
 
+def test_deep_nodes_take_no_sums_of_categories_without_rows(monkeypatch):
+    # 3,000 categories on 4,000 rows: at depth 7 a node has rows of few of them.
+    rng, rows = np.random.default_rng(3), 4_000
+    layout = Layout(np.array([0, 3_000, 3_020]), 1)
+    own = np.stack([rng.integers(0, 3_000, rows) // rng.integers(1, 400, rows), rng.integers(0, 20, rows)], 1)
+    block = Block(own + layout.starts[:-1], (rng.random(rows) < 0.2 + 0.5 * (own[:, 0] % 3 == 0)).astype(int),
+                  np.zeros(rows, int), np.arange(rows).astype(np.uint64))
+    cells, histograms = [], trees.Packed.histograms
+
+    def counted(*args):
+        cells.append(histograms(*args))
+        return cells[-1]
+
+    monkeypatch.setattr(trees.Packed, "histograms", counted)
+    fit = Fit(0, Growth(2, 7, least_curvature=0.2))
+    grown, margin = trees.boost(block, layout, fit)
+    assert max(len(tree.bin) for tree in grown) > 60
+    assert max(found[2].size for found in cells) <= 2 * rows
+    # The same splits as from the sums of all bins of every node.
+    for number, tree in enumerate(grown):
+        before = np.full(rows, fit.base) + sum(t.value[t.place(block.bins, layout)] for t in grown[:number])
+        used, gradient, curvature = trees.derivatives(block, before, fit, number)
+        plain = trees.Tree(fit.growth)
+        while len(plain.open):
+            at = plain.number_open(plain.place(block.bins, layout))
+            still = at >= 0
+            plain.extend(trees.best_splits(histograms(
+                trees.Packed(block.bins, layout), used[still], at[still], gradient[still],
+                curvature[still], len(plain.open)), layout, fit.growth))
+        plain.finish()
+        assert (plain.bin == tree.bin).all() and (plain.value == tree.value).all()
+
+
 @pytest.fixture(scope="module")
 def table(spark):
     rng = np.random.default_rng(5)
@@ -188,6 +222,22 @@ def test_a_stopped_search_goes_on(spark, table, monkeypatch):
     assert artifacts.exists(spark, log)
 
 
+def test_waves_of_a_search_overlap(table, monkeypatch):
+    # A wave ends with its longest model; other cores must not wait for it.
+    binned = boosting.bin_table(table, CATEGORIES, NUMERIC)
+    monkeypatch.setattr(type(table.sparkSession.sparkContext), "defaultParallelism", 1)
+    fit_models, meet = boosting.fit_models, threading.Barrier(2, timeout=60)
+
+    def both(*args):
+        meet.wait()  # fails unless two waves are under way
+        return fit_models(*args)
+
+    monkeypatch.setattr(boosting, "fit_models", both)
+    log = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "fits")
+    found = training.logged_fits(binned, [Fit(i, Growth(1, 1)) for i in range(8)], log)
+    assert sorted(r.number for r in found.collect()) == list(range(8))
+
+
 def test_rounding_keeps_order_and_small_whole_numbers(spark):
     values = [float(v) for v in range(-300, 2000)]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(
